@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.taxonomy import (COUNT_BUCKETS, HOUR_BUCKETS, RULES, blank_to_null,
                                            bucket_column_name, categorize, rule_flags)
-from featurelab.operators.ordering import first_by_order, global_position
+from featurelab.operators.encoding import ordinal_codes
+from featurelab.operators.ordering import first_by_order
 from featurelab.operators.quantiles import histogram_quantiles, level_suffix
-from featurelab.session import scratch_path
+from featurelab.session import scratch_path, stored
 from featurelab.sources.io import single_file_export
 from featurelab.sources.tables import SCHEMAS, read_table
 
@@ -401,21 +402,6 @@ def phone_first_row(spark: SparkSession, root: str) -> DataFrame:
     return first_by_order(phones, ["device_id"], ["_file", "_row"], ["phone_brand", "device_model"])
 
 
-def ordinal_codes(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the 0-based rank of each distinct non-null value in binary order.
-
-    Values of all columns are unpivoted and ranked by one distributed global
-    sort; each column's first position is subtracted.
-    """
-    long = values.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("_kv"))
-    distinct = long.select("_kv.*").where(F.col("value").isNotNull()).distinct()
-    ranked = global_position(distinct, ["column_name", "value"], out="_pos")
-    starts = ranked.groupBy("column_name").agg(F.min("_pos").alias("_start"))
-    return ranked.join(F.broadcast(starts), "column_name").select(
-        "column_name", "value", (F.col("_pos") - F.col("_start")).cast("int").alias("code"))
-
-
 def phone_ordinal_codes(spark: SparkSession, root: str) -> DataFrame:
     """Integer codes of phone brands and device models (rank in sorted order)."""
     return ordinal_codes(phone_first_row(spark, root), ["phone_brand", "device_model"])
@@ -436,7 +422,7 @@ def training_table(spark: SparkSession, root: str, features: DataFrame) -> DataF
     spine = train.unionByName(test).withColumn(
         "label_index", F.when(F.col("label").isNotNull(), label_index(F.col("label"))))
     phones = phone_first_row(spark, root)
-    codes = ordinal_codes(phones, ["phone_brand", "device_model"])
+    codes = stored(ordinal_codes(phones, ["phone_brand", "device_model"]), "phone_ordinal_codes")
     brand = codes.where(F.col("column_name") == "phone_brand").select(
         F.col("value").alias("phone_brand"), F.col("code").alias("phone_brand_code"))
     model = codes.where(F.col("column_name") == "device_model").select(

@@ -191,7 +191,7 @@ FROM per_device p LEFT JOIN ({_EVENT_TOTALS}) t ON p.first_event = t.event_id
 """
 
 _PHONE_FIRST = """
-SELECT device_id, arg_min(phone_brand, rn) AS phone_brand, arg_min(device_model, rn) AS device_model
+SELECT device_id, arg_min_null(phone_brand, rn) AS phone_brand, arg_min_null(device_model, rn) AS device_model
 FROM (SELECT *, row_number() OVER () AS rn FROM phone_models) p GROUP BY device_id
 """
 

@@ -59,3 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), "featurelab", job, uuid.uuid4().hex)
+
+
+def stored(df, job: str):
+    """Write ``df`` under the shared folder and return it read back.
+
+    Used to cut lineage of small tables that several later steps reuse.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
