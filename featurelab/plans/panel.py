@@ -303,3 +303,100 @@ def popular_product_recommendations(spark: SparkSession, root: str, out: str | N
     path = out or scratch_path(spark, "popular_product_recommendations") + ".csv"
     single_file_export(recs, path, "csv", header="true")
     return spark.read.schema("ncodpers bigint, added_products string").option("header", "true").csv(path)
+
+
+# ---------------------------------------------------------------- models
+
+def holding_forest(seed: int = 42, trees: int = 20, depth: int = 4, min_rows: int = 10):
+    """Estimator factory: a random forest per product (reference scale is 500 trees)."""
+    from pyspark.ml.classification import RandomForestClassifier
+
+    def make(_name: str):
+        return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=min_rows, seed=seed)
+    return make
+
+
+def _product_labels():
+    return [(c, F.element_at(F.col("targets"), i + 1)) for i, c in enumerate(PRODUCT_COLUMNS)]
+
+
+def fit_holding_models(train: DataFrame, make_estimator=None, partitions: int = 8) -> dict:
+    from featurelab.operators.models import canonical_layout, fit_binary_models, with_vector
+
+    data = with_vector(canonical_layout(train, ["row_index"], partitions), "features")
+    return fit_binary_models(data, _product_labels(), make_estimator or holding_forest())
+
+
+def score_holdings(models: dict, rows: DataFrame) -> DataFrame:
+    from featurelab.operators.models import positive_probabilities, with_vector
+
+    return positive_probabilities(with_vector(rows, "features"), models, PRODUCT_COLUMNS)
+
+
+def _test_matrix(spark: SparkSession, root: str) -> DataFrame:
+    clean = clean_rows(spark, root)
+    return feature_matrix(clean).where(F.col("source") == "test").dropDuplicates(["ncodpers"])
+
+
+def product_holding_probabilities(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Probability of holding each of the 24 products for every test customer.
+
+    One forest per product is fitted on the training tail and stored.
+    """
+    from featurelab.operators.models import save_models
+
+    train = stored(training_tail(spark, root), "panel_training_tail")
+    models = fit_holding_models(train)
+    save_models(models, model_path or scratch_path(spark, "product_holding_models"))
+    return score_holdings(models, _test_matrix(spark, root)).select("ncodpers", "probs")
+
+
+def cross_validate_holdings(train: DataFrame, folds: int = 3, make_estimator=None) -> DataFrame:
+    """Exact-match accuracy of the 24 predictions on contiguous row-index folds."""
+    from featurelab.operators.ordering import contiguous_fold, global_position
+
+    n = train.count()
+    ranked = global_position(train, ["row_index"], out="_pos").withColumn("fold", contiguous_fold(F.col("_pos"), n, folds))
+    ranked = stored(ranked, "panel_cv_folds")
+    results = []
+    for k in range(1, folds + 1):
+        models = fit_holding_models(ranked.where(F.col("fold") != k), make_estimator)
+        scored = score_holdings(models, ranked.where(F.col("fold") == k))
+        hit = F.forall(F.arrays_zip(F.col("probs").alias("p"), F.col("targets").alias("t")),
+                       lambda z: (z["p"] >= 0.5).cast("int") == z["t"])
+        results.append(scored.agg(F.lit(k).alias("fold"), F.count(F.lit(1)).alias("n_rows"),
+                                  F.avg(hit.cast("double")).alias("accuracy")))
+    per_fold = results[0]
+    for r in results[1:]:
+        per_fold = per_fold.unionByName(r)
+    per_fold = stored(per_fold, "panel_cv_scores")
+    overall = per_fold.agg(F.lit(0).alias("fold"), F.sum("n_rows").cast("bigint").alias("n_rows"),
+                           F.avg("accuracy").alias("accuracy"))
+    return per_fold.select(F.col("fold").cast("int"), F.col("n_rows").cast("bigint"), "accuracy").unionByName(
+        overall.select(F.col("fold").cast("int"), "n_rows", "accuracy"))
+
+
+def panel_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """3-fold cross-validated exact-match accuracy of the product-holding model."""
+    train = stored(training_tail(spark, root), "panel_training_tail")
+    return cross_validate_holdings(train)
+
+
+def product_recommendations(spark: SparkSession, root: str, out_dir: str | None = None, folds: int = 3) -> DataFrame:
+    """End to end: clean and encode train and test together, cross-validate,
+    fit and store the per-product model, then recommend up to seven unowned
+    products per test customer by predicted probability.  The CSV is written
+    under ``out_dir`` with the mean cross-validated score in its name."""
+    from featurelab.operators.models import save_models
+
+    out_dir = out_dir or scratch_path(spark, "product_recommendations")
+    train = stored(training_tail(spark, root), "panel_training_tail")
+    cv = cross_validate_holdings(train, folds)
+    mean_score = cv.where(F.col("fold") == 0).first()["accuracy"] or 0.0
+    models = fit_holding_models(train)
+    save_models(models, f"{out_dir}/model")
+    scored = score_holdings(models, _test_matrix(spark, root)).select("ncodpers", F.col("probs").alias("scores"))
+    recs = recommend_top_k(scored, owned(spark, root))
+    path = f"{out_dir}/recommendations_{mean_score:.5f}.csv"
+    single_file_export(recs, path, "csv", header="true")
+    return spark.read.schema("ncodpers bigint, added_products string").option("header", "true").csv(path)
