@@ -96,7 +96,7 @@ def gbt_validation_history(spark: SparkSession, root: str, iterations: int = 60,
     train = canonical_layout(rows.where(F.col("split") != "valid"), ["vec_id"])
     valid = rows.where(F.col("split") == "valid")
     model = GBTClassifier(featuresCol="x", labelCol="y", maxIter=iterations, maxDepth=3, seed=seed).fit(train)
-    losses = model.evaluateEachIteration(valid, "logistic")
+    losses = model.evaluateEachIteration(valid)
     return spark.createDataFrame([("gbt_embeddings", i + 1, float(v)) for i, v in enumerate(losses)],
                                  "run string, step int, metric double")
 
