@@ -4,7 +4,8 @@
 group, combined partially before the shuffle, so its state is fixed-size
 however many observations a group holds.  The quantile at level q is the
 smallest value v with at least q x n observations <= v: an observed value,
-never interpolated.
+never interpolated.  Cumulative counts and the search are plain column
+arithmetic, so they stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -19,23 +20,34 @@ def level_suffix(q: float) -> str:
     return str(int(round(q * 100)))
 
 
-def counts_array(value: Column, n_bins: int) -> Column:
-    """Aggregate expression: array of per-value counts for values 0..n_bins-1."""
-    return F.array(*[F.sum(F.when(value == b, 1).otherwise(0)).cast("bigint") for b in range(n_bins)])
+def count_columns(value: Column, n_bins: int, prefix: str = "_c") -> list[Column]:
+    """Aggregate expressions: one count per value 0..n_bins-1, named ``<prefix><b>``."""
+    return [F.sum(F.when(value == b, 1).otherwise(0)).cast("bigint").alias(f"{prefix}{b}") for b in range(n_bins)]
 
 
-def quantile_from_counts(counts: Column, q: float) -> Column:
-    """Smallest index whose cumulative count reaches q x total; null when empty."""
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, x: a + x)
-    cumulative = F.transform(counts, lambda x, i: F.aggregate(F.slice(counts, 1, i + 1),
-                                                              F.lit(0).cast("bigint"), lambda a, y: a + y))
-    reached = F.transform(cumulative, lambda c: c >= F.lit(q) * total)
-    return F.when(total > 0, (F.array_position(reached, True) - 1).cast("int"))
+def quantiles_from_count_columns(counts: Sequence[Column], levels: Sequence[float]) -> list[Column]:
+    """Smallest bin whose cumulative count reaches q x total, per level; null when empty."""
+    cumulative = []
+    running = None
+    for c in counts:
+        running = c if running is None else running + c
+        cumulative.append(running)
+    total = cumulative[-1]
+    out = []
+    for q in levels:
+        first = F.coalesce(*[F.when(cum >= F.lit(q) * total, F.lit(b)) for b, cum in enumerate(cumulative)])
+        out.append(F.when(total > 0, first).cast("int"))
+    return out
+
+
+def quantile_from_counts(counts: Column, q: float, n_bins: int = 24) -> Column:
+    """As ``quantiles_from_count_columns`` for an array column of counts."""
+    return quantiles_from_count_columns([counts[b] for b in range(n_bins)], [q])[0]
 
 
 def histogram_quantiles(df: DataFrame, keys: Sequence[str], value: str, n_bins: int,
                         levels: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact quantiles of integer ``value`` in [0, n_bins) per group of ``keys``."""
-    hist = df.groupBy(*keys).agg(counts_array(F.col(value), n_bins).alias("_counts"))
-    return hist.select(*keys, *[quantile_from_counts(F.col("_counts"), q).alias(n)
-                                for q, n in zip(levels, names)])
+    hist = df.groupBy(*keys).agg(*count_columns(F.col(value), n_bins))
+    qs = quantiles_from_count_columns([F.col(f"_c{b}") for b in range(n_bins)], levels)
+    return hist.select(*keys, *[q.alias(n) for q, n in zip(qs, names)])
