@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.operators.ordering import global_position
@@ -31,31 +31,45 @@ def ordinal_codes(values: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name", "value", (F.col("_pos") - F.col("_start")).cast("int").alias("code"))
 
 
-def exact_quantiles(long: DataFrame, group: str, value: str, levels: Sequence[float]) -> DataFrame:
+def exact_quantiles(long: DataFrame, group: str, value: str, levels: Sequence[float],
+                    partitions: int | None = None) -> DataFrame:
     """Linearly interpolated exact quantiles of ``value`` per ``group``.
 
     With sorted values v0..v(n-1) and pos = q (n - 1), the quantile is
-    v(floor(pos)) + frac (v(floor(pos)+1) - v(floor(pos))).  Values are ranked
-    by one distributed sort and only the (at most 2 per level) needed ranks
-    are kept, so no group's values are gathered in one task.
+    v(floor(pos)) + frac (v(floor(pos)+1) - v(floor(pos))).  Values are first
+    counted per distinct value (a partial aggregate), then only the distinct
+    values are range-sorted; each one's rank interval [lo, hi) comes from a
+    running count inside its range partition plus the partition's offset.
+    No group's values are gathered in one task.
     """
-    vals = long.where(F.col(value).isNotNull()).select(group, value)
-    ranked = global_position(vals, [group, value], out="_pos")
-    spans = ranked.groupBy(group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    local = ranked.join(spans, group).withColumn("_local", F.col("_pos") - F.col("_start"))
-    wanted = F.lit(False)
-    for q in levels:
-        lo = F.floor(F.lit(q) * (F.col("_n") - 1))
-        wanted = wanted | (F.col("_local") == lo) | (F.col("_local") == lo + 1)
-    kept = local.where(wanted)
+    from pyspark import StorageLevel
+    from pyspark.sql import Window
+
+    spark = long.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weights = long.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_w"))
+    ranged = weights.repartitionByRange(n_parts, group, value).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid").orderBy(group, value).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("_cum", F.sum("_w").over(inside)).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = ranged.groupBy("_pid").agg(F.sum("_w").alias("_t"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    # One row per range partition: bounded by ``n_parts``.
+    ranks = (ranged.join(F.broadcast(offsets), "_pid")
+             .withColumn("_hi", F.col("_off") + F.col("_cum")).withColumn("_lo", F.col("_hi") - F.col("_w")))
+    spans = ranks.groupBy(group).agg(F.min("_lo").alias("_start"), F.sum("_w").alias("_n"))
+    local = ranks.join(spans, group).select(
+        group, value, "_n", (F.col("_lo") - F.col("_start")).alias("_a"), (F.col("_hi") - F.col("_start")).alias("_b"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_a") <= rank) & (rank < F.col("_b")), F.col(value)))
+
     aggs = []
     for i, q in enumerate(levels):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo = F.floor(pos)
-        aggs += [F.max(F.when(F.col("_local") == lo, F.col(value))).alias(f"_lo{i}"),
-                 F.max(F.when(F.col("_local") == lo + 1, F.col(value))).alias(f"_hi{i}"),
-                 F.first(pos - lo).alias(f"_f{i}")]
-    picked = kept.groupBy(group).agg(*aggs)
+        lo = F.floor(F.lit(q) * (F.col("_n") - 1))
+        aggs += [at(lo).alias(f"_lo{i}"), at(lo + 1).alias(f"_hi{i}"),
+                 F.first(F.lit(q) * (F.col("_n") - 1) - lo).alias(f"_f{i}")]
+    picked = local.groupBy(group).agg(*aggs)
     out = [F.col(group)]
     for i in range(len(levels)):
         lo_v, hi_v, frac = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_f{i}")

@@ -73,7 +73,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "po
 
 
 def hash_position(df: DataFrame, key: Sequence[str], seed: str | int, out: str = "position",
-                  groups: Sequence[str] = (), bits: int = 12, seed_col: Column | None = None) -> DataFrame:
+                  groups: Sequence[str] = (), bits: int = 16, seed_col: Column | None = None) -> DataFrame:
     """Add a reproducible random permutation position 0..n-1 (per group).
 
     The position is the rank of ``(seeded_hash(seed, key), key)``.  Rows are
