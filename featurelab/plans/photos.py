@@ -34,6 +34,7 @@ N_CLASSES = 10
 SIDE = 224
 SEED = 42
 TRAIN_CLASS = r"/train/c([0-9])/"
+INPUT_SCALE = 128.0
 PHOTO_COLUMNS = ["path", "img", "split", "class_index", "subject", "height", "width", "channels", "pixels"]
 
 
@@ -229,7 +230,9 @@ def fold_models(spark: SparkSession, root: str, k: int = 2, epochs: int = 1, see
     model_dir = model_dir or scratch_path(spark, "photo_fold_models")
     photos = photo_table(spark, root)
     # Tensors feed every fold model and the scoring passes: kept once, spilling to disk when large.
-    prepared = (tensors(photos).withColumn("x", array_to_vector("tensor")).drop("tensor")
+    # The classifier sees the tensor scaled to about [-1, 1] so its softmax stays finite.
+    scaled = F.transform("tensor", lambda v: v / F.lit(INPUT_SCALE))
+    prepared = (tensors(photos).withColumn("x", array_to_vector(scaled)).drop("tensor")
                 .withColumn("y", F.col("class_index").cast("double")).persist(StorageLevel.MEMORY_AND_DISK))
     train = prepared.join(group_folds(photos, k, seed).select("path", "fold"), "path")
     models = {}
