@@ -28,7 +28,7 @@ VALID_SHARE = 0.3
 
 
 def boosted_trees(seed: int = SEED, rounds: int = 30, depth: int = 5, step: float = 0.1):
-    """Estimator factory with the reference settings scaled down (1,000 rounds, eta 0.02 there)."""
+    """Estimator factory; a full-size preset is up to 1,000 rounds with step 0.02."""
     from pyspark.ml.classification import GBTClassifier
 
     def make(_name):

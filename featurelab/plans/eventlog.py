@@ -182,19 +182,23 @@ def category_counts_block(wide: DataFrame) -> DataFrame:
     return wide.groupBy("device_id", "category").agg(F.count_distinct("app_id").alias("num"))
 
 
-def category_pivot_block(wide: DataFrame, buckets: Sequence[str] = COUNT_BUCKETS) -> DataFrame:
-    """One row per device with its distinct-app count in each named bucket (0 when absent).
+def category_pivot_counts(wide: DataFrame, buckets: Sequence[str] = COUNT_BUCKETS) -> DataFrame:
+    """Per device with a named bucket: its distinct-app count in each bucket.
 
     Counts distinct (device, category, app) triples once, then one
     conditional aggregate per device fills all bucket columns.
     """
     triples = (wide.where(F.col("category").isin(*buckets) & F.col("app_id").isNotNull())
                .select("device_id", "category", "app_id").distinct())
-    devices = wide.select("device_id").distinct()
-    counts = triples.groupBy("device_id").agg(
+    return triples.groupBy("device_id").agg(
         *[F.count_if(F.col("category") == b).cast("bigint").alias(bucket_column_name(b)) for b in buckets])
+
+
+def category_pivot_block(wide: DataFrame, buckets: Sequence[str] = COUNT_BUCKETS) -> DataFrame:
+    """One row per device with its distinct-app count in each named bucket (0 when absent)."""
+    devices = wide.select("device_id").distinct()
     names = [bucket_column_name(b) for b in buckets]
-    return devices.join(counts, "device_id", "left").select(
+    return devices.join(category_pivot_counts(wide, buckets), "device_id", "left").select(
         "device_id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
@@ -217,16 +221,21 @@ def category_hour_quartiles_long_block(wide: DataFrame, levels: Sequence[float]
     return histogram_quantiles(obs, ["device_id", "category"], "_hour", 24, levels, names)
 
 
-def category_hour_quartiles_block(wide: DataFrame, levels: Sequence[float] = QUARTILES,
-                                  buckets: Sequence[str] = HOUR_BUCKETS) -> DataFrame:
-    """The per-category quartiles spread to one row per device (null when unused)."""
+def category_hour_quartiles_spread(wide: DataFrame, levels: Sequence[float] = QUARTILES,
+                                   buckets: Sequence[str] = HOUR_BUCKETS) -> DataFrame:
+    """Per device with events in the buckets: the per-category quartiles as columns."""
     long = category_hour_quartiles_long_block(wide, levels, buckets)
     inner = [f"active_{level_suffix(q)}_time" for q in levels]
-    spread = long.groupBy("device_id").agg(*[
+    return long.groupBy("device_id").agg(*[
         F.max(F.when(F.col("category") == b, F.col(c))).alias(f"{bucket_column_name(b)}_{c}")
         for b in buckets for c in inner])
+
+
+def category_hour_quartiles_block(wide: DataFrame, levels: Sequence[float] = QUARTILES,
+                                  buckets: Sequence[str] = HOUR_BUCKETS) -> DataFrame:
+    """The per-category quartiles spread to one row per device (null when unused)."""
     devices = wide.select("device_id").distinct()
-    return devices.join(spread, "device_id", "left")
+    return devices.join(category_hour_quartiles_spread(wide, levels, buckets), "device_id", "left")
 
 
 def device_features(wide: DataFrame, events: DataFrame, count_buckets: Sequence[str] = COUNT_BUCKETS,
@@ -235,18 +244,21 @@ def device_features(wide: DataFrame, events: DataFrame, count_buckets: Sequence[
     """The behaviour profile of every device with events: profile, per-category
     quartiles, bucket counts and overall quartiles, joined on device_id.
 
-    Every block is keyed and partitioned by device_id, so the joins reuse the
-    blocks' partitioning.
+    The profile block has one row per device of the wide table; the other
+    blocks cover only devices that have their inputs and are left-joined to
+    it, so the device list is computed once.  Every block is keyed by
+    device_id, so the joins can reuse the blocks' partitioning.
     """
     profile = profile_block(wide)
-    cat_q = category_hour_quartiles_block(wide, levels, hour_buckets)
-    pivot = category_pivot_block(wide, count_buckets)
+    cat_q = category_hour_quartiles_spread(wide, levels, hour_buckets)
+    pivot = category_pivot_counts(wide, count_buckets)
     all_q = hour_quartiles_block(events, levels)
     cat_cols = [f"{bucket_column_name(b)}_active_{level_suffix(q)}_time" for b in hour_buckets for q in levels]
+    counts = [bucket_column_name(b) for b in count_buckets]
     return (profile.join(cat_q, "device_id", "left").join(pivot, "device_id", "left")
             .join(all_q, "device_id", "left")
             .select("device_id", "app_num", "event_num", "cate_num", "model_num", *cat_cols,
-                    *[bucket_column_name(b) for b in count_buckets],
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
                     *[f"all_active_{level_suffix(q)}_time" for q in levels]))
 
 

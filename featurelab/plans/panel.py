@@ -308,7 +308,7 @@ def popular_product_recommendations(spark: SparkSession, root: str, out: str | N
 # ---------------------------------------------------------------- models
 
 def holding_forest(seed: int = 42, trees: int = 20, depth: int = 4, min_rows: int = 10):
-    """Estimator factory: a random forest per product (reference scale is 500 trees)."""
+    """Estimator factory: a random forest per product (a full-size preset is 500 trees)."""
     from pyspark.ml.classification import RandomForestClassifier
 
     def make(_name: str):
