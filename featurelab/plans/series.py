@@ -104,3 +104,28 @@ def gbt_validation_history(spark: SparkSession, root: str, iterations: int = 60,
 def best_iteration(spark: SparkSession, root: str, patience: int = 50) -> DataFrame:
     """Earliest boosting round with the best validation loss, with early stopping."""
     return best_step(gbt_validation_history(spark, root), patience=patience)
+
+
+def smoothing(df: DataFrame, decay: float = 0.5, block: int = 128) -> DataFrame:
+    """Per-user ``state = decay state + (1 - decay) value`` after every row
+    (a null value leaves the state unchanged), rows in series order.
+
+    Computed as a distributed prefix scan over global positions, so a user
+    with a large share of the rows is split over many tasks.
+    """
+    from featurelab.operators.scan import affine_scan
+
+    pos = global_position(df, series_order(), out="_pos")
+    has = F.col("value").isNotNull()
+    items = pos.select("event_id", "user_id", "ts", "_pos",
+                       F.when(has, F.lit(decay)).otherwise(F.lit(1.0)).alias("_a"),
+                       F.when(has, F.lit(1.0 - decay) * F.col("value")).otherwise(F.lit(0.0)).alias("_b"))
+    out = affine_scan(items, "user_id", "_pos", "_a", "_b",
+                      payload=[("event_id", "bigint"), ("ts", "timestamp_ntz")], block=block)
+    return out.select("event_id", "user_id", "ts", "state")
+
+
+def user_value_smoothing(spark: SparkSession, root: str, decay: float = 0.5) -> DataFrame:
+    """Every event with its user's smoothed value after that event (batch form of the stream job)."""
+    events = read_table(spark, root, "events").select("event_id", "user_id", "ts", "value")
+    return smoothing(events, decay)
