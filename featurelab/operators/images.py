@@ -132,28 +132,90 @@ def decode_png(content: Column) -> Column:
 
 
 def _pixel_udf(kind: str, out_type: T.DataType, params: dict):
-    """One UDF factory for the per-photo NumPy transforms."""
+    """One UDF factory for the per-photo NumPy transforms.
 
-    def apply(h_s, w_s, c_s, px_s, *extra):
+    Byte outputs go through a pandas UDF; float-array outputs through an
+    Arrow UDF that assembles the result list array from offsets, avoiding a
+    per-element conversion of large tensors.
+    """
+    floats = isinstance(out_type, T.ArrayType)
+
+    def transform_one(h, w, c, px, extra):
         import hashlib
 
         import numpy as np
-        import pandas as pd
 
         def resize(img, rows, cols):
-            h, w, _ = img.shape
-            sy = np.clip((np.arange(rows) + 0.5) * h / rows - 0.5, 0, h - 1)
-            sx = np.clip((np.arange(cols) + 0.5) * w / cols - 0.5, 0, w - 1)
+            hh, ww, _ = img.shape
+            sy = np.clip((np.arange(rows) + 0.5) * hh / rows - 0.5, 0, hh - 1)
+            sx = np.clip((np.arange(cols) + 0.5) * ww / cols - 0.5, 0, ww - 1)
             y0 = np.floor(sy).astype(int)
             x0 = np.floor(sx).astype(int)
-            y1 = np.minimum(y0 + 1, h - 1)
-            x1 = np.minimum(x0 + 1, w - 1)
+            y1 = np.minimum(y0 + 1, hh - 1)
+            x1 = np.minimum(x0 + 1, ww - 1)
             fy = (sy - y0)[:, None, None]
             fx = (sx - x0)[None, :, None]
             f = img.astype(np.float64)
-            top = f[y0][:, x0] * (1 - fx) + f[y0][:, x1] * fx
-            bot = f[y1][:, x0] * (1 - fx) + f[y1][:, x1] * fx
-            return top * (1 - fy) + bot * fy
+            r = f[y0] * (1 - fy) + f[y1] * fy
+            return r[:, x0] * (1 - fx) + r[:, x1] * fx
+
+        img = np.frombuffer(px, dtype=np.uint8).reshape(h, w, c)
+        if kind == "resize":
+            return np.clip(np.rint(resize(img, params["rows"], params["cols"])), 0, 255).astype(np.uint8).tobytes()
+        if kind == "gray":
+            if c == 1:
+                return img.tobytes()
+            b, g, r = (img[:, :, k].astype(np.float64) for k in range(3))
+            y = params["luma"][0] * r + params["luma"][1] * g + params["luma"][2] * b
+            return np.clip(np.rint(y), 0, 255).astype(np.uint8).tobytes()
+        if kind == "planar":
+            return np.ascontiguousarray(img.transpose(2, 0, 1)).tobytes()
+        if kind == "center":
+            if c == 1:
+                img = np.repeat(img, 3, axis=2)
+            return (img.astype(np.float64) - np.asarray(params["means"])).astype(np.float32).reshape(-1)
+        if kind == "scale":
+            return (img.astype(np.float32) / np.float32(255.0)).reshape(-1)
+        if kind == "tensor":
+            if c == 1:
+                img = np.repeat(img, 3, axis=2)
+            r = np.clip(np.rint(resize(img, params["rows"], params["cols"])), 0, 255)
+            return (r - np.asarray(params["means"])).transpose(2, 0, 1).astype(np.float32).reshape(-1)
+        if kind == "salt":
+            key = f"{params['seed']}:{extra[0]}".encode("utf-8")
+            rng = np.random.default_rng(int.from_bytes(hashlib.sha256(key).digest()[:8], "little"))
+            pos = rng.integers(0, h * w, size=params["n"])
+            flat = img.reshape(h * w, c).copy()
+            flat[pos, :] = 255
+            return flat.tobytes()
+        raise ValueError(kind)
+
+    if floats:
+        def apply_arrow(h_a, w_a, c_a, px_a, *extra):
+            import numpy as np
+            import pyarrow as pa
+
+            parts, offsets, valid = [], [0], []
+            for i in range(len(px_a)):
+                px = px_a[i].as_py()
+                if px is None:
+                    valid.append(False)
+                    offsets.append(offsets[-1])
+                    continue
+                v = transform_one(h_a[i].as_py(), w_a[i].as_py(), c_a[i].as_py(), px,
+                                  [e[i].as_py() for e in extra])
+                parts.append(v)
+                valid.append(True)
+                offsets.append(offsets[-1] + len(v))
+            values = np.concatenate(parts) if parts else np.zeros(0, dtype=np.float32)
+            mask = pa.array([not x for x in valid])
+            return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(values, type=pa.float32()),
+                                            mask=mask)
+
+        return F.arrow_udf(apply_arrow, out_type)
+
+    def apply(h_s, w_s, c_s, px_s, *extra):
+        import pandas as pd
 
         out = []
         for i in range(len(px_s)):
@@ -161,39 +223,8 @@ def _pixel_udf(kind: str, out_type: T.DataType, params: dict):
             if px is None:
                 out.append(None)
                 continue
-            h, w, c = int(h_s.iloc[i]), int(w_s.iloc[i]), int(c_s.iloc[i])
-            img = np.frombuffer(bytes(px), dtype=np.uint8).reshape(h, w, c)
-            if kind == "resize":
-                r = resize(img, params["rows"], params["cols"])
-                out.append(np.clip(np.rint(r), 0, 255).astype(np.uint8).tobytes())
-            elif kind == "gray":
-                if c == 1:
-                    out.append(img.tobytes())
-                else:
-                    b, g, r = (img[:, :, k].astype(np.float64) for k in range(3))
-                    y = params["luma"][0] * r + params["luma"][1] * g + params["luma"][2] * b
-                    out.append(np.clip(np.rint(y), 0, 255).astype(np.uint8).tobytes())
-            elif kind == "planar":
-                out.append(np.ascontiguousarray(img.transpose(2, 0, 1)).tobytes())
-            elif kind == "center":
-                if c == 1:
-                    img = np.repeat(img, 3, axis=2)
-                out.append((img.astype(np.float64) - np.asarray(params["means"])).astype(np.float32).reshape(-1))
-            elif kind == "scale":
-                out.append((img.astype(np.float32) / np.float32(255.0)).reshape(-1))
-            elif kind == "tensor":
-                if c == 1:
-                    img = np.repeat(img, 3, axis=2)
-                r = np.clip(np.rint(resize(img, params["rows"], params["cols"])), 0, 255)
-                t = (r - np.asarray(params["means"])).transpose(2, 0, 1)
-                out.append(t.astype(np.float32).reshape(-1))
-            elif kind == "salt":
-                key = f"{params['seed']}:{extra[0].iloc[i]}".encode("utf-8")
-                rng = np.random.default_rng(int.from_bytes(hashlib.sha256(key).digest()[:8], "little"))
-                pos = rng.integers(0, h * w, size=params["n"])
-                flat = img.reshape(h * w, c).copy()
-                flat[pos, :] = 255
-                out.append(flat.tobytes())
+            out.append(transform_one(int(h_s.iloc[i]), int(w_s.iloc[i]), int(c_s.iloc[i]), bytes(px),
+                                     [e.iloc[i] for e in extra]))
         return pd.Series(out)
 
     return F.pandas_udf(apply, out_type)
