@@ -180,7 +180,8 @@ def _pixel_udf(kind: str, out_type: T.DataType, params: dict):
             if c == 1:
                 img = np.repeat(img, 3, axis=2)
             r = np.clip(np.rint(resize(img, params["rows"], params["cols"])), 0, 255)
-            return (r - np.asarray(params["means"])).transpose(2, 0, 1).astype(np.float32).reshape(-1)
+            t = (r - np.asarray(params["means"])).transpose(2, 0, 1) * params.get("scale", 1.0)
+            return t.astype(np.float32).reshape(-1)
         if kind == "salt":
             key = f"{params['seed']}:{extra[0]}".encode("utf-8")
             rng = np.random.default_rng(int.from_bytes(hashlib.sha256(key).digest()[:8], "little"))
@@ -259,9 +260,10 @@ def scaled_values() -> Column:
     return _pixel_udf("scale", T.ArrayType(T.FloatType()), {})(*_cols())
 
 
-def network_tensor(rows: int = 224, cols: int = 224) -> Column:
-    """3 x rows x cols floats: resized, channels first, mean-centred."""
-    return _pixel_udf("tensor", T.ArrayType(T.FloatType()), {"rows": rows, "cols": cols, "means": BGR_MEANS})(*_cols())
+def network_tensor(rows: int = 224, cols: int = 224, scale: float = 1.0) -> Column:
+    """3 x rows x cols floats: resized, channels first, mean-centred, times ``scale``."""
+    params = {"rows": rows, "cols": cols, "means": BGR_MEANS, "scale": scale}
+    return _pixel_udf("tensor", T.ArrayType(T.FloatType()), params)(*_cols())
 
 
 def salted_pixels(key: Column, n: int = 500, seed: int = 42) -> Column:

@@ -108,9 +108,10 @@ def photo_scale_pixels(spark: SparkSession, root: str) -> DataFrame:
     return p.select("path", "height", "width", "channels", scaled_values().alias("values"))
 
 
-def tensors(photos: DataFrame, side: int = SIDE) -> DataFrame:
+def tensors(photos: DataFrame, side: int = SIDE, scale: float = 1.0) -> DataFrame:
     small_arrow_batches(photos.sparkSession)
-    return photos.select("path", "img", "split", "class_index", "subject", network_tensor(side, side).alias("tensor"))
+    return photos.select("path", "img", "split", "class_index", "subject",
+                         network_tensor(side, side, scale).alias("tensor"))
 
 
 def photo_tensor_prep(spark: SparkSession, root: str) -> DataFrame:
@@ -231,8 +232,7 @@ def fold_models(spark: SparkSession, root: str, k: int = 2, epochs: int = 1, see
     photos = photo_table(spark, root)
     # Tensors feed every fold model and the scoring passes: kept once, spilling to disk when large.
     # The classifier sees the tensor scaled to about [-1, 1] so its softmax stays finite.
-    scaled = F.transform("tensor", lambda v: v / F.lit(INPUT_SCALE))
-    prepared = (tensors(photos).withColumn("x", array_to_vector(scaled)).drop("tensor")
+    prepared = (tensors(photos, scale=1.0 / INPUT_SCALE).withColumn("x", array_to_vector("tensor")).drop("tensor")
                 .withColumn("y", F.col("class_index").cast("double")).persist(StorageLevel.MEMORY_AND_DISK))
     train = prepared.join(group_folds(photos, k, seed).select("path", "fold"), "path")
     models = {}
