@@ -1,4 +1,4 @@
-"""Per-user exponential smoothing carried across micro-batches.
+"""Per-user recurrences carried across micro-batches; exponential smoothing by default.
 
 State per user: the smoothed value and the order key (ts, event_id, value)
 of the last row applied.  Within a micro-batch a user's rows are sorted by
@@ -23,19 +23,18 @@ OUTPUT_SCHEMA = "event_id bigint, user_id bigint, ts timestamp_ntz, state double
 STATE_SCHEMA = "state double"
 
 
-def make_smoother(decay: float = 0.5):
-    """applyInPandasWithState body: apply the recurrence to a user's new rows.
+def make_scorer(step, state0: float = 0.0):
+    """applyInPandasWithState body applying ``state = step(state, value)`` to a
+    user's new rows in order (null values leave the state unchanged).
 
-    Built as a closure so it is shipped to executors by value.
+    ``step`` is any picklable function of two floats; the body is a closure,
+    so it is shipped to executors by value.
     """
 
-    def smooth_group(key, pdfs, state):
-        return _smooth(key, pdfs, state, decay)
-
-    def _smooth(key, pdfs, state, decay):
+    def score_group(key, pdfs, state):
         import pandas as pd
 
-        current = state.get[0] if state.exists else 0.0
+        current = state.get[0] if state.exists else state0
         frames = [p for p in pdfs]
         if not frames:
             return
@@ -44,25 +43,37 @@ def make_smoother(decay: float = 0.5):
         out = []
         for v in rows["value"].to_numpy():
             if v == v and v is not None:
-                current = decay * current + (1.0 - decay) * float(v)
+                current = float(step(current, float(v)))
             out.append(current)
         state.update((current,))
         yield pd.DataFrame({"event_id": rows["event_id"].to_numpy(), "user_id": rows["user_id"].to_numpy(),
                             "ts": rows["ts"].to_numpy(), "state": out})
 
-    return smooth_group
+    return score_group
 
 
-def run_smoothing_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def make_smoother(decay: float = 0.5):
+    """Scorer for exponential smoothing: ``state = decay state + (1 - decay) value``."""
+    return make_scorer(lambda s, v: decay * s + (1.0 - decay) * v, 0.0)
+
+
+def run_sequence_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, scorer,
+                        files_per_batch: int = 1) -> None:
+    """Stream event files through a per-user scorer into a Parquet sink."""
     events = (spark.readStream.schema(SCHEMAS["events"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing).select("event_id", "user_id", "ts", "value"))
-    smoothed = events.groupBy("user_id").applyInPandasWithState(
-        make_smoother(), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    query = (smoothed.writeStream.format("parquet").outputMode("append").option("path", out)
+    scored = events.groupBy("user_id").applyInPandasWithState(
+        scorer, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    query = (scored.writeStream.format("parquet").outputMode("append").option("path", out)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def run_smoothing_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
+                         decay: float = 0.5) -> None:
+    run_sequence_stream(spark, landing, out, checkpoint, make_smoother(decay), files_per_batch)
+
+
 def user_value_smoothing_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                 files_per_batch: int = 1) -> DataFrame:
     """Run the smoothing stream over all available files and return every emitted row."""
