@@ -19,8 +19,8 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
     are pre-aggregated, and no links come to the driver.  Links with a null
     end or to the node itself are ignored; an empty table gives no rows.
     """
-    links = links.where("a <> b")
-    links = stored(links.union(links.select("b", "a")).distinct(), job)
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    links = stored(links.where("a <> b").select(both.alias("link")).select("link.*").distinct(), job)
     labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
         "node", F.least("node", "low").alias("component"))
     labels = stored(labels, job)
