@@ -28,3 +28,8 @@ def ascii_lower(text: Column) -> Column:
 def fold(key: Column, folds: int) -> Column:
     """Stable fold number of a key: CRC-32 of its text modulo ``folds``."""
     return F.crc32(key.cast("string").cast("binary")) % folds
+
+
+def small_enough(side: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``side``, a stored table of a few numbers a row, marked for broadcast if it has at most ``rows`` rows."""
+    return F.broadcast(side) if side.limit(rows + 1).count() <= rows else side
