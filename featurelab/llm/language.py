@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm.samples import labelled_sample
+from featurelab.llm.samples import labelled_sample, thin
 from featurelab.llm.tables import fold, read_text_table
 from featurelab.llm.words import _FOLDED
 
@@ -126,7 +126,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 def train_language_model(docs: DataFrame, per_language: int = 300, passage_chars: int = 4096) -> LanguageModel:
     """Fit on at most ``per_language`` labelled passages of each language; one third of all documents is held out."""
     learn = docs.where(fold(F.col("doc_id"), 3) != 1)
-    return fit_language_model(labelled_sample(learn, "lang", "text", "doc_id", per_language, passage_chars))
+    return fit_language_model(labelled_sample(thin(learn, "lang", "doc_id", per_language), "lang", "text", "doc_id", per_language, passage_chars))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

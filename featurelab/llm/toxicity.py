@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm.samples import labelled_sample
+from featurelab.llm.samples import labelled_sample, thin
 from featurelab.llm.tables import fold, read_text_table
 from featurelab.llm.words import _FOLDED, word_spans
 
@@ -233,7 +233,9 @@ def toxicity_of(text: Column, net: dict[str, np.ndarray]) -> Column:
 def train_toxicity_network(docs: DataFrame, labels: DataFrame, per_class: int = 1500, passage_chars: int = 2000) -> dict[str, np.ndarray]:
     """Fit on at most ``per_class`` labelled passages of each class; one fifth of all documents is held out."""
     known = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id"), 5) != 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_network(labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), "toxic", "text", "doc_id", per_class, passage_chars))
+    # Thinned labels are a few thousand rows, whatever the size of the table.
+    drawn = docs.select("doc_id", "text").join(F.broadcast(thin(known, "toxic", "doc_id", per_class)), "doc_id")
+    return fit_network(labelled_sample(drawn, "toxic", "text", "doc_id", per_class, passage_chars))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
