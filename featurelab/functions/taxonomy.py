@@ -1,11 +1,8 @@
 """Text rules that map free-text app labels to category buckets.
 
-Each rule has a target bucket and three kinds of test:
-
-* ``stems``: matched anywhere in the text, first letter in either case
-  (``"gam"`` matches ``Game`` and ``endgame``);
-* ``patterns``: case-sensitive regular expressions matched anywhere;
-* ``exact``: whole-text, case-sensitive membership.
+Each rule has a target bucket and a list of word beginnings.  A label matches
+if any of its words begins with one of them, in either case, so ``game``
+matches ``Casual games`` but not ``endgame``.
 
 ``categorize`` applies the ordered rules and returns the first target that
 matches; unmatched text is kept unchanged and blank text becomes null.
@@ -17,119 +14,53 @@ before it is joined to the (large) fact tables.
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text without any character that is not white space is blank.
+VISIBLE = r"[^\s\p{Z}]"
+
 
 @dataclass(frozen=True)
 class Rule:
     name: str
     target: str
-    stems: tuple[str, ...] = ()
-    patterns: tuple[str, ...] = ()
-    exact: tuple[str, ...] = field(default_factory=tuple)
+    words: tuple[str, ...]
 
-    def regex(self) -> str | None:
-        """One alternation of all stems and patterns, or None."""
-        parts = [f"[{s[0].lower()}{s[0].upper()}]{re.escape(s[1:])}" for s in self.stems]
-        parts += list(self.patterns)
-        return "|".join(f"(?:{p})" for p in parts) if parts else None
+    def regex(self) -> str:
+        """Any of the rule's words at the beginning of a word."""
+        return rf"(?i)\b(?:{'|'.join(self.words)})"
 
     def matches(self, text: Column) -> Column:
-        cond = F.lit(False)
-        rx = self.regex()
-        if rx is not None:
-            cond = cond | text.rlike(rx)
-        if self.exact:
-            cond = cond | text.isin(*self.exact)
-        return F.coalesce(cond, F.lit(False))
+        return F.coalesce(text.rlike(self.regex()), F.lit(False))
 
 
-# The 18 ordered bucket rules.  Stems, patterns and word lists are the
-# matching values of the label taxonomy and must stay exactly as written.
+# The 18 ordered bucket rules: the first that matches names the bucket.
 RULES: tuple[Rule, ...] = (
-    Rule("games", "Games",
-         stems=("gam", "puzz", "ball", "pursu", "fight", "simulat", "shoot"),
-         patterns=("RPG", "SLG", "RAC", "MMO", "MOBA"),
-         exact=("billards", "World of Warcraft", "Tower Defense", "Tomb", "Ninja", "Europe and Fantasy",
-                "Senki", "Shushan", "Lottery ticket", "majiang", "tennis", "Martial arts")),
-    Rule("property", "Property",
-         stems=("estate",),
-         exact=("Property Industry 2.0", "Property Industry new", "Property Industry 1.0")),
-    Rule("family", "Family",
-         stems=("famili", "mothe", "fathe", "relative", "pregnan", "parent", "marriag", "love"),
-         patterns=("bab",),
-         exact=("Maternal and child population",)),
-    Rule("fun", "Fun",
-         stems=("fun", "cool", "trend", "comic", "anima", "painti", "picture", "horoscope", "passion",
-                "style", "blog"),
-         patterns=("joke",),
-         exact=("Parkour avoid class", "community", "Enthusiasm", "cosplay")),
-    Rule("productivity", "Productivity",
-         exact=("Personal Effectiveness 1", "Personal Effectiveness")),
-    Rule("finance", "Finance",
-         stems=("income", "profitabil", "liquid", "risk", "bank", "future", "fund", "stock", "share",
-                "financ", "pay", "insura", "loan", "card", "metal", "wealth", "broker", "business",
-                "exchange"),
-         patterns=("P2P",),
-         exact=("High Flow", "Housekeeping", "Accounting", "Debit and credit", "Recipes",
-                "Heritage Foundation", "IMF")),
-    Rule("religion", "Religion", exact=("And the Church",)),
-    Rule("services", "Services", stems=("service",)),
-    Rule("travel", "Travel",
-         stems=("aviation", "airlin", "booki", "travel", "train", "taxi", "reservati", "air", "airport",
-                "journe", "transport", "accommodat", "navigat", "touris", "flight", "bus"),
-         exact=("High mobility", "Destination Region", "map", "Weather", "Rentals")),
-    Rule("custom", "Custom", stems=("custom",)),
-    Rule("video", "Video", exact=("video", "round", "the film", "movie")),
-    Rule("shopping", "Shopping",
-         stems=("shopping",),
-         exact=("Smart Shopping", "online malls", "online shopping by group, like groupon",
-                "takeaway ordering", "online shopping, price comparing", "Buy class", "Buy",
-                "shopping sharing", "Smart Shopping 1", "online shopping navigation")),
-    Rule("education", "Education",
-         stems=("educati", "read", "scienc", "books"),
-         exact=("psychology", "exams", "millitary and wars", "Academic Information", "foreign language",
-                "dictionary", "art and culture", "College Students", "math", "Western Mythology",
-                "Technology Information", "study abroad")),
-    Rule("vitality", "Vitality",
-         exact=("vitality", "1 vitality", "sports and gym", "Health Management", "Integrated Living",
-                "Medical", "Free exercise", "A beauty care", "fashion", "fashion outfit", "lose weight",
-                "health", "Skin care applications", "Wearable Health")),
-    Rule("sports", "Sports", exact=("sports", "Sports News")),
-    Rule("music", "Music", exact=("music",)),
-    Rule("travel_2", "Travel", stems=("hotel",)),
-    Rule("other", "Other",
-         exact=("1 free", "The elimination of class", "unknown", "free", "comfortable", "Cozy 1", "other",
-                "Total Cost 1", "Classical 1", "Quality 1", "classical", "quality", "Car Owners", "Noble 1",
-                "Pirated content", "Securities", "professional skills", "Jobs", "Reputation", "Simple 1",
-                "1 reputation", "Condition of the vehicles", "magic", "Internet Securities", "weibo",
-                "Housing Advice", "notes", "farm", "Nature 1", "Total Cost", "Sea Amoy", "show", "Car",
-                "pet raising up", "dotal-lol", "Express", "radio", "Occupational identity", "Utilities",
-                "Trust", "Contacts", "Simple", "Automotive News", "Sale of cars", "File Editor",
-                "network disk", "class managemetn", "management", "natural", "Points Activities",
-                "Decoration", "store management", "Maternal and child supplies", "Tour around", "coupon",
-                "User Community", "Vermicelli", "noble", "poetry", "Antique collection", "Reviews",
-                "Scheduling", "Beauty Nail", "shows", "Hardware Related", "Smart Home", "Sellers",
-                "Desktop Enhancements", "library", "entertainment", "Calendar", "Ping", "System Tools",
-                "KTV", "Behalf of the drive", "household products", "Information", "Man playing favorites",
-                "App Store", "Engineering Drawing", "Appliances", "Peace - Search", "Make-up application",
-                "WIFI", "phone", "Doctors", "Smart Appliances", "reality show", "Harem", "trickery",
-                "Jin Yong", "effort", "Xian Xia", "Romance", "tribe", "email", "mesasge", "Editor", "Clock",
-                "search", "Intelligent hardware", "Browser", "Furniture")),
-)
-
-# Optional rules that are not part of the default ordered set.
-EXTRA_RULES: tuple[Rule, ...] = (
-    Rule("poker", "Poker", stems=("poker", "chess")),
-    Rule("chat", "Chat", exact=("IM", "Tencent", "weibo")),
-    Rule("meitu", "Meitu", stems=("picture",)),
-    Rule("entertainment", "Entertainment", stems=("entertainment",)),
-    Rule("news", "News", exact=("news", "magazine and journal")),
-    Rule("novel", "Novel", exact=("novels", "Jin Yong", "literature")),
+    Rule("games", "Games", ("game", "gaming", "puzzle", "quiz", "chess", "poker", "lotter", "rpg", "mmo", "shoot", "fight", "pursuit", "simulat")),
+    Rule("property", "Property", ("estate", "housing", "apartment", "rent", "lease", "mortgage")),
+    Rule("family", "Family", ("famil", "mother", "father", "baby", "babies", "kids", "child", "parent", "pregnan", "relative", "marriage", "wedding", "love", "dating")),
+    Rule("fun", "Fun", ("fun", "joke", "comic", "cartoon", "animat", "cool", "trend", "style", "passion", "blog", "hobb", "craft", "paint", "picture", "wallpaper", "entertain")),
+    Rule("productivity", "Productivity", ("office", "calendar", "notes", "mail", "clock", "job", "recruit", "keyboard", "browser")),
+    Rule("finance", "Finance", (
+        "bank", "financ", "fund", "stock", "share", "broker", "loan", "insur", "tax$", "tax ", "wealth", "income", "profit", "liquid", "risk", "metals", "futures",
+        "payment", "card", "exchange", "business", "cost", "p2p")),
+    Rule("religion", "Religion", ("church", "temple", "prayer", "bible", "horoscope", "zodiac")),
+    Rule("services", "Services", ("service", "deliver", "repair", "clean", "law$", "law ", "security")),
+    Rule("travel", "Travel", (
+        "travel", "touris", "trip", "journey", "flight", "airline", "airport", "air ", "air$", "aviation", "train", "bus$", "bus ", "taxi", "transport", "car$", "car ", "cars",
+        "parking", "map", "navigat", "booking", "reserv", "accommodat", "weather")),
+    Rule("custom", "Custom", ("custom", "launcher")),
+    Rule("video", "Video", ("video", "film", "movie", "camera")),
+    Rule("shopping", "Shopping", ("shop", "coupon", "deals", "voucher", "takeaway", "toys", "shoes", "bags", "fashion")),
+    Rule("education", "Education", ("educat", "school", "exam", "book", "read", "scien", "language", "dictionar", "fiction", "art$", "art ")),
+    Rule("vitality", "Vitality", ("health", "fitness", "yoga", "diet", "medic", "doctor", "hospital", "beauty")),
+    Rule("sports", "Sports", ("sport", "football", "tennis", "ball", "running", "cycling")),
+    Rule("music", "Music", ("music", "radio", "ringtone")),
+    Rule("travel_2", "Travel", ("hotel", "hostel")),
+    Rule("other", "Other", ("unknown", "tag$", "tag ", "industry tag", "tools", "forum", "social", "chat", "news", "pets", "garden", "cook")),
 )
 
 # Buckets counted per device (in output column order).
@@ -141,7 +72,7 @@ HOUR_BUCKETS = ("Games", "Video", "Shopping", "Education", "Finance", "Sports",
 
 def blank_to_null(text: Column) -> Column:
     """Null for empty or all-white-space text, else the text unchanged."""
-    return F.when(F.trim(text) == "", F.lit(None).cast("string")).otherwise(text)
+    return F.when(text.rlike(VISIBLE), text)
 
 
 def categorize(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:

@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.functions.taxonomy import (COUNT_BUCKETS, HOUR_BUCKETS, RULES, blank_to_null,
+from featurelab.functions.taxonomy import (COUNT_BUCKETS, HOUR_BUCKETS, RULES, VISIBLE, blank_to_null,
                                            bucket_column_name, categorize, rule_flags)
 from featurelab.operators.encoding import ordinal_codes
 from featurelab.operators.ordering import first_by_order
@@ -466,7 +466,7 @@ EVENT_LOG_TABLES = ("device_events", "app_events", "app_labels", "label_categori
 def _profile_table(name: str, df: DataFrame) -> DataFrame:
     first = df.columns[0]
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    blank = (F.sum(F.when(F.trim(F.col("category")) == "", F.col("_n")).otherwise(0))
+    blank = (F.sum(F.when(~F.col("category").rlike(VISIBLE), F.col("_n")).otherwise(0))
              if name == "label_categories" else F.lit(0))
     return groups.agg(
         F.sum("_n").cast("bigint").alias("rows_in"),
@@ -557,11 +557,14 @@ def event_map_density(spark: SparkSession, root: str, cell_m: float = 100000.0)
 def event_map_sample(spark: SparkSession, root: str, n: int = 100000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) event rows drawn uniformly without replacement.
 
-    Each stored row occurrence is keyed by its file and position, so copies
-    of a row are separate candidates and the draw ignores partitioning.
+    Equal rows are numbered, and a row is drawn by a hash of its values and
+    number, so copies are separate candidates and neither files nor
+    partitions matter.
     """
     from featurelab.operators.ordering import smallest_by_hash
 
-    events = read_table(spark, root, "device_events", with_order=True)
-    drawn = smallest_by_hash(events, ["_file", "_row"], seed, n)
+    values = ["event_id", "device_id", "longitude", "latitude"]
+    alike = Window.partitionBy(*values).orderBy("event_id")
+    events = read_table(spark, root, "device_events").select(*values, F.row_number().over(alike).alias("_copy"))
+    drawn = smallest_by_hash(events, [*values, "_copy"], seed, n)
     return drawn.select("event_id", "device_id", "longitude", "latitude")

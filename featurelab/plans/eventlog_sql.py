@@ -7,7 +7,7 @@ spelt out from the same rule data the jobs use.
 
 from __future__ import annotations
 
-from featurelab.functions.taxonomy import COUNT_BUCKETS, HOUR_BUCKETS, RULES
+from featurelab.functions.taxonomy import COUNT_BUCKETS, HOUR_BUCKETS, RULES, VISIBLE
 
 
 def _quote(s: str) -> str:
@@ -15,19 +15,17 @@ def _quote(s: str) -> str:
 
 
 def _rule_condition(rule, text: str) -> str:
-    parts = []
-    rx = rule.regex()
-    if rx is not None:
-        parts.append(f"regexp_matches({text}, {_quote(rx)})")
-    if rule.exact:
-        parts.append(f"{text} IN ({', '.join(_quote(v) for v in rule.exact)})")
-    return " OR ".join(parts)
+    return f"regexp_matches({text}, {_quote(rule.regex())})"
+
+
+def _visible(text: str) -> str:
+    return f"(CASE WHEN regexp_matches({text}, {_quote(VISIBLE)}) THEN {text} END)"
 
 
 def _categorize(text: str) -> str:
-    blank = f"(CASE WHEN trim({text}) = '' THEN NULL ELSE {text} END)"
-    whens = "\n".join(f"    WHEN {_rule_condition(r, blank)} THEN {_quote(r.target)}" for r in RULES)
-    return f"(CASE WHEN {blank} IS NULL THEN NULL\n{whens}\n    ELSE {blank} END)"
+    shown = _visible(text)
+    whens = "\n".join(f"    WHEN {_rule_condition(r, shown)} THEN {_quote(r.target)}" for r in RULES)
+    return f"(CASE WHEN {shown} IS NULL THEN NULL\n{whens}\n    ELSE {shown} END)"
 
 
 CATEGORIZE_LABELS_SQL = f"""
@@ -35,7 +33,7 @@ SELECT label_id, category AS label, {_categorize('category')} AS category FROM l
 """
 
 LABEL_RULE_FLAGS_SQL = "SELECT label_id, category, " + ", ".join(
-    f"CASE WHEN coalesce({_rule_condition(r, '(CASE WHEN trim(category) = %s THEN NULL ELSE category END)' % _quote(''))}, false)"
+    f"CASE WHEN coalesce({_rule_condition(r, 'category')}, false)"
     f" THEN 1 ELSE 0 END AS {r.name}" for r in RULES) + " FROM label_categories"
 
 _CATS = f"(SELECT label_id, {_categorize('category')} AS category FROM label_categories)"
@@ -243,7 +241,7 @@ SELECT 'app_labels', count(*), count(*) FILTER (WHERE app_id IS NULL),
 UNION ALL
 SELECT 'label_categories', count(*), count(*) FILTER (WHERE label_id IS NULL),
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM label_categories) d),
-       count(*) FILTER (WHERE trim(category) = '') FROM label_categories
+       count(*) FILTER (WHERE category IS NOT NULL AND {_visible('category')} IS NULL) FROM label_categories
 UNION ALL
 SELECT 'phone_models', count(*), count(*) FILTER (WHERE device_id IS NULL),
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM phone_models) d), 0 FROM phone_models

@@ -287,6 +287,13 @@ def _test_customers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "panel_test").dropDuplicates(["ncodpers"])
 
 
+def _export_recommendations(recs: DataFrame, path: str) -> DataFrame:
+    """Write the recommendations as one CSV file and read them back; an empty list is empty text, not null."""
+    single_file_export(recs, path, "csv", header="true")
+    back = recs.sparkSession.read.schema("ncodpers bigint, added_products string").option("header", "true").csv(path)
+    return back.fillna("", subset=["added_products"])
+
+
 def popular_product_recommendations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Up to seven unowned products per test customer, by popularity in their segment.
 
@@ -301,8 +308,7 @@ def popular_product_recommendations(spark: SparkSession, root: str, out: str | N
         test["ncodpers"], F.coalesce(share["scores"], zero).alias("scores"))
     recs = recommend_top_k(scored, owned(spark, root))
     path = out or scratch_path(spark, "popular_product_recommendations") + ".csv"
-    single_file_export(recs, path, "csv", header="true")
-    return spark.read.schema("ncodpers bigint, added_products string").option("header", "true").csv(path)
+    return _export_recommendations(recs, path)
 
 
 # ---------------------------------------------------------------- models
@@ -398,5 +404,4 @@ def product_recommendations(spark: SparkSession, root: str, out_dir: str | None
     scored = score_holdings(models, _test_matrix(spark, root)).select("ncodpers", F.col("probs").alias("scores"))
     recs = recommend_top_k(scored, owned(spark, root))
     path = f"{out_dir}/recommendations_{mean_score:.5f}.csv"
-    single_file_export(recs, path, "csv", header="true")
-    return spark.read.schema("ncodpers bigint, added_products string").option("header", "true").csv(path)
+    return _export_recommendations(recs, path)

@@ -40,7 +40,10 @@ def forward_value_mean(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
 
 
 def forecast_persistence_error(spark: SparkSession, root: str) -> DataFrame:
-    """MSE of predicting each value's look-ahead target by the value itself, per user and overall."""
+    """MSE of predicting each value's look-ahead target by the value itself, per user and overall.
+
+    Events without a user count only in the overall row, the one with a null ``user_id``.
+    """
     events = read_table(spark, root, "events").select("event_id", "user_id", "ts", "value")
     rows = forward_mean(events, 1).where((F.col("_following") >= 1) & F.col("value").isNotNull()
                                          & F.col("target").isNotNull())
@@ -48,7 +51,7 @@ def forecast_persistence_error(spark: SparkSession, root: str) -> DataFrame:
     per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(err).alias("_sse"))
     overall = per_user.agg(F.lit(None).cast("bigint").alias("user_id"), F.sum("n_rows").alias("n_rows"),
                            F.sum("_sse").alias("_sse"))
-    both = per_user.unionByName(overall).where(F.col("n_rows") > 0)
+    both = per_user.where(F.col("user_id").isNotNull()).unionByName(overall).where(F.col("n_rows") > 0)
     return both.select("user_id", F.col("n_rows").cast("bigint"), (F.col("_sse") / F.col("n_rows")).alias("mse"))
 
 

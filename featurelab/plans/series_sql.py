@@ -14,7 +14,7 @@ SELECT event_id, user_id, ts, value, CASE WHEN following < 1 THEN 0.0 ELSE next_
 FORECAST_PERSISTENCE_ERROR_SQL = f"""
 WITH r AS (SELECT user_id, value, next_mean AS target FROM ({_ORDERED}) o
            WHERE following >= 1 AND value IS NOT NULL AND next_mean IS NOT NULL)
-SELECT user_id, count(*) AS n_rows, avg((value - target) * (value - target)) AS mse FROM r GROUP BY user_id
+SELECT user_id, count(*) AS n_rows, avg((value - target) * (value - target)) AS mse FROM r WHERE user_id IS NOT NULL GROUP BY user_id
 UNION ALL
 SELECT NULL, count(*), avg((value - target) * (value - target)) FROM r HAVING count(*) > 0
 """
