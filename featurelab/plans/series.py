@@ -109,23 +109,33 @@ def best_iteration(spark: SparkSession, root: str, patience: int = 50) -> DataFr
     return best_step(gbt_validation_history(spark, root), patience=patience)
 
 
-def smoothing(df: DataFrame, decay: float = 0.5, block: int = 128) -> DataFrame:
+def smoothed_rows(df: DataFrame, decay: float = 0.5, block: int = 128, opening: DataFrame | None = None) -> DataFrame:
     """Per-user ``state = decay state + (1 - decay) value`` after every row
-    (a null value leaves the state unchanged), rows in series order.
+    (a null value leaves the state unchanged), with the row's ``position``.
 
-    Computed as a distributed prefix scan over global positions, so a user
-    with a large share of the rows is split over many tasks.
+    States start at 0, or at the ``state`` that ``opening`` holds for a
+    ``user_id``.  Computed as a distributed prefix scan over global positions,
+    so a user with a large share of the rows is split over many tasks.
     """
     from featurelab.operators.scan import affine_scan
 
-    pos = global_position(df, series_order(), out="_pos")
     has = F.col("value").isNotNull()
-    items = pos.select("event_id", "user_id", "ts", "_pos",
-                       F.when(has, F.lit(decay)).otherwise(F.lit(1.0)).alias("_a"),
-                       F.when(has, F.lit(1.0 - decay) * F.col("value")).otherwise(F.lit(0.0)).alias("_b"))
-    out = affine_scan(items, "user_id", "_pos", "_a", "_b",
-                      payload=[("event_id", "bigint"), ("ts", "timestamp_ntz")], block=block)
-    return out.select("event_id", "user_id", "ts", "state")
+    items = df.select("event_id", "user_id", "ts", "value", F.lit(True).alias("_event"),
+                      F.when(has, F.lit(decay)).otherwise(F.lit(1.0)).alias("_a"),
+                      F.when(has, F.lit(1.0 - decay) * F.col("value")).otherwise(F.lit(0.0)).alias("_b"))
+    if opening is not None:  # one item before the user's rows sets the state, whatever it was
+        items = items.unionByName(opening.select("user_id", F.lit(False).alias("_event"), F.lit(0.0).alias("_a"),
+                                                 F.col("state").alias("_b")), allowMissingColumns=True)
+    user, *rest = series_order()
+    pos = global_position(items, [user, F.col("_event"), *rest], out="position")
+    out = affine_scan(pos, "user_id", "position", "_a", "_b",
+                      payload=[("event_id", "bigint"), ("ts", "timestamp_ntz"), ("_event", "boolean")], block=block)
+    return out.where("_event").select("event_id", "user_id", "ts", "position", "state")
+
+
+def smoothing(df: DataFrame, decay: float = 0.5, block: int = 128) -> DataFrame:
+    """Every row with its user's smoothed value after it, rows in series order."""
+    return smoothed_rows(df, decay, block).drop("position")
 
 
 def user_value_smoothing(spark: SparkSession, root: str, decay: float = 0.5) -> DataFrame:

@@ -75,6 +75,18 @@ def params_key(params: dict) -> str:
     return hashlib.sha256(canonical.encode("utf-8")).hexdigest()[:32]
 
 
+def _store_folder(store_root: str, params: dict) -> str:
+    return f"{store_root.rstrip('/')}/{params_key(params)}"
+
+
+def completed(spark: SparkSession, store_root: str, params: dict) -> str | None:
+    """Location of the finished result that ``materialize`` stored for ``params``, if there is one."""
+    base = _store_folder(store_root, params)
+    done = read_text_file(spark, f"{base}/COMPLETE")
+    path = f"{base}/{json.loads(done)['attempt']}" if done else None
+    return path if path and path_exists(spark, f"{path}/_SUCCESS") else None
+
+
 def materialize(spark: SparkSession, build: Callable[[], DataFrame], store_root: str, params: dict,
                 refresh: bool = False) -> DataFrame:
     """Return the stored result for ``params``, building it only when needed.
@@ -85,16 +97,11 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], store_root:
     replaced atomically, so readers never see a partial result; a stopped
     run leaves an attempt without marker and the next run rebuilds.
     """
-    key = params_key(params)
-    base = f"{store_root.rstrip('/')}/{key}"
-    marker = f"{base}/COMPLETE"
     if not refresh:
-        done = read_text_file(spark, marker)
+        done = completed(spark, store_root, params)
         if done:
-            attempt = json.loads(done)["attempt"]
-            if path_exists(spark, f"{base}/{attempt}/_SUCCESS"):
-                return spark.read.parquet(f"{base}/{attempt}")
-    attempt = f"attempt-{uuid.uuid4().hex}"
+            return spark.read.parquet(done)
+    base, attempt = _store_folder(store_root, params), f"attempt-{uuid.uuid4().hex}"
     build().write.parquet(f"{base}/{attempt}")
-    write_text_file(spark, marker, json.dumps({"attempt": attempt, "params": params}, default=str))
+    write_text_file(spark, f"{base}/COMPLETE", json.dumps({"attempt": attempt, "params": params}, default=str))
     return spark.read.parquet(f"{base}/{attempt}")
