@@ -31,62 +31,70 @@ def small_arrow_batches(spark: SparkSession, rows: int = 64) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
-def decode_png(content: Column) -> Column:
-    """Decode PNG bytes to a struct (height, width, channels, pixels, error).
-
-    Supports 8-bit grayscale, RGB, gray+alpha and RGBA without interlacing
-    and all five scanline filters; colour is returned in BGR order and alpha
-    is dropped.  Undecodable input gives null pixels and an ``error`` text.
+def decode_image(content: Column) -> Column:
+    """Decode image files to a struct (height, width, channels, pixels, error).
+
+    All PNG forms are read: every colour type, bit depth and row filter,
+    with or without interlacing.  Other formats, such as JPEG, need Pillow on
+    the executors.  Samples are scaled to 8 bits, colour is returned in BGR
+    order, palettes count as colour and alpha is dropped.  Undecodable input
+    gives null pixels and an ``error`` text.
     """
 
     def decode_all(series):
+        import io
         import struct
         import zlib
 
         import numpy as np
         import pandas as pd
 
-        def paeth(a, b, c):
-            p = a + b - c
-            pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-            return a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-
-        def unfilter(raw, h, stride, bpp):
-            out = np.zeros((h, stride), dtype=np.int64)
-            prev = np.zeros(stride, dtype=np.int64)
-            for y in range(h):
-                f = raw[y * (stride + 1)]
-                line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=y * (stride + 1) + 1).astype(np.int64)
-                if f == 0:
-                    cur = line
-                elif f == 1:
-                    cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 255
-                elif f == 2:
-                    cur = (line + prev) & 255
-                elif f == 3:
-                    cur = line.copy()
-                    for i in range(stride):
-                        left = cur[i - bpp] if i >= bpp else 0
-                        cur[i] = (cur[i] + ((left + prev[i]) >> 1)) & 255
-                elif f == 4:
-                    cur = line.copy()
-                    for i in range(stride):
-                        a = int(cur[i - bpp]) if i >= bpp else 0
-                        c = int(prev[i - bpp]) if i >= bpp else 0
-                        cur[i] = (cur[i] + paeth(a, int(prev[i]), c)) & 255
-                else:
-                    raise ValueError(f"bad filter {f}")
-                out[y] = cur
-                prev = cur
-            return out
+        # Adam7 interlacing: first column, first row, column step and row step of each pass.
+        passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+        samples = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+        depths = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+
+        def unfilter(rows, unit):
+            """Undo the row filters; ``unit`` is the number of bytes between a byte and its left neighbour."""
+            kinds, data = rows[:, 0], rows[:, 1:].reshape(len(rows), -1, unit).astype(np.int32)
+            height, width = data.shape[:2]
+            if kinds.max() > 4:
+                raise ValueError("bad row filter")
+            out = np.zeros((height + 1, width + 1, unit), np.int32)  # zeros above and to the left
+            if kinds.max() <= 2:
+                for y in range(height):
+                    row = np.cumsum(data[y], axis=0) if kinds[y] == 1 else data[y] + (out[y, 1:] if kinds[y] else 0)
+                    out[y + 1, 1:] = row & 255
+                return out[1:, 1:].reshape(height, -1).astype(np.uint8)
+            # A byte depends on its left and upper neighbours, so each diagonal is computed at once.
+            for d in range(height + width - 1):
+                y = np.arange(max(0, d - width + 1), min(height, d + 1))
+                x = d - y
+                left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+                to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+                nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+                guess = np.choose(kinds[y][:, None], [np.zeros_like(left), left, up, (left + up) >> 1, nearest])
+                out[y + 1, x + 1] = (data[y, x] + guess) & 255
+            return out[1:, 1:].reshape(height, -1).astype(np.uint8)
+
+        def read_samples(raw, at, height, width, per_pixel, depth):
+            """Samples of one (sub)image that starts at ``at``, and where the next one starts."""
+            stride = (width * per_pixel * depth + 7) // 8
+            end = at + height * (stride + 1)
+            if len(raw) < end:
+                raise ValueError("truncated image data")
+            lines = unfilter(raw[at:end].reshape(height, stride + 1), max(1, per_pixel * depth // 8))
+            if depth == 16:
+                values = lines.view(">u2")
+            elif depth == 8:
+                values = lines
+            else:
+                bits = np.unpackbits(lines, axis=1).reshape(height, -1, depth)
+                values = bits @ (1 << np.arange(depth)[::-1])
+            return values[:, :width * per_pixel].reshape(height, width, per_pixel), end
 
-        def decode(data):
-            if data is None or len(data) == 0:
-                raise ValueError("empty file")
-            data = bytes(data)
-            if data[:8] != b"\x89PNG\r\n\x1a\n":
-                raise ValueError("not a PNG file")
-            pos, idat, header, ended = 8, [], None, False
+        def decode_png(data):
+            pos, idat, header, palette, ended = 8, [], None, None, False
             while pos + 8 <= len(data):
                 length, kind = struct.unpack(">I4s", data[pos:pos + 8])
                 chunk = data[pos + 8:pos + 8 + length]
@@ -95,6 +103,8 @@ def decode_png(content: Column) -> Column:
                 pos += 12 + length
                 if kind == b"IHDR":
                     header = struct.unpack(">IIBBBBB", chunk)
+                elif kind == b"PLTE":
+                    palette = np.frombuffer(chunk, np.uint8).reshape(-1, 3)
                 elif kind == b"IDAT":
                     idat.append(chunk)
                 elif kind == b"IEND":
@@ -102,28 +112,40 @@ def decode_png(content: Column) -> Column:
                     break
             if header is None or not idat or not ended:
                 raise ValueError("truncated file")
-            w, h, depth, color, _, _, interlace = header
-            if depth != 8 or interlace != 0 or color not in (0, 2, 4, 6):
-                raise ValueError("unsupported PNG format")
-            bpp = {0: 1, 2: 3, 4: 2, 6: 4}[color]
-            raw = zlib.decompress(b"".join(idat))
-            stride = w * bpp
-            if len(raw) < h * (stride + 1):
-                raise ValueError("truncated image data")
-            img = unfilter(raw, h, stride, bpp).astype(np.uint8).reshape(h, w, bpp)
-            if color in (2, 6):
-                img = img[:, :, 2::-1]
-                ch = 3
+            width, height, depth, color, _, _, interlaced = header
+            if depth not in depths.get(color, ()) or not width or not height or (color == 3 and palette is None):
+                raise ValueError("invalid PNG header")
+            raw = np.frombuffer(zlib.decompress(b"".join(idat)), np.uint8)
+            img, at = np.zeros((height, width, samples[color]), np.int32), 0
+            for x, y, dx, dy in passes if interlaced else [(0, 0, 1, 1)]:
+                part = img[y::dy, x::dx]
+                if part.size:
+                    part[:], at = read_samples(raw, at, *part.shape, depth)
+            if color == 3:
+                return palette[img[:, :, 0]]
+            img = img[:, :, :3] if color in (2, 6) else img[:, :, :1]
+            top = (1 << depth) - 1
+            return img if depth == 8 else (img * 255 + top // 2) // top
+
+        def decode(data):
+            if data is None or len(data) == 0:
+                raise ValueError("empty file")
+            data = bytes(data)
+            if data[:8] == b"\x89PNG\r\n\x1a\n":
+                img = decode_png(data)
             else:
-                img = img[:, :, :1]
-                ch = 1
-            return h, w, ch, np.ascontiguousarray(img).tobytes()
+                try:
+                    from PIL import Image
+                except ImportError:
+                    raise ValueError("not a PNG file, and other formats need Pillow") from None
+                opened = Image.open(io.BytesIO(data))
+                img = np.atleast_3d(np.asarray(opened.convert("L" if opened.mode in ("1", "L", "LA") else "RGB")))
+            return *img.shape, np.ascontiguousarray(img[:, :, ::-1], np.uint8).tobytes()
 
         rows = []
         for data in series:
             try:
-                h, w, ch, px = decode(data)
-                rows.append((h, w, ch, px, None))
+                rows.append((*decode(data), None))
             except Exception as e:
                 rows.append((None, None, None, None, f"{type(e).__name__}: {e}"))
         return pd.DataFrame(rows, columns=["height", "width", "channels", "pixels", "error"])

@@ -326,14 +326,17 @@ def device_category_hour_quartiles_long(spark: SparkSession, root: str) -> DataF
     return category_hour_quartiles_long_block(wide_event_table(spark, root))
 
 
+def build_device_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 42-column profile of every device, from a stored wide event table."""
+    return device_features(store_wide_events(spark, root), read_table(spark, root, "device_events"))
+
+
 def export_device_features(spark: SparkSession, root: str, out: str) -> str:
     """Build the 42-column device profile and export it as one JSON-lines file.
 
     Null fields are left out of the JSON records.  Returns the file path.
     """
-    wide = store_wide_events(spark, root)
-    features = device_features(wide, read_table(spark, root, "device_events"))
-    return single_file_export(features, out, "json", ignoreNullFields="true")
+    return single_file_export(build_device_features(spark, root), out, "json", ignoreNullFields="true")
 
 
 def device_feature_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -356,7 +359,7 @@ def feature_cache_restart(spark: SparkSession, root: str, store_root: str | None
 
     store_root = store_root or f"{checkpoint_root(spark)}/featurelab/feature_cache"
     params = {"source": root, "count_buckets": list(count_buckets), "hour_buckets": list(hour_buckets),
-              "levels": list(levels), "rules": [r.name for r in RULES]}
+              "levels": list(levels), "rules": [repr(r) for r in RULES]}
 
     def build() -> DataFrame:
         wide = store_wide_events(spark, root)
@@ -451,9 +454,9 @@ def training_table(spark: SparkSession, root: str, features: DataFrame) -> DataF
 
 
 def training_table_build(spark: SparkSession, root: str, export_path: str | None = None) -> DataFrame:
-    """Model-input table built from the device feature export read back from JSON lines."""
-    out = export_path or scratch_path(spark, "device_feature_export") + ".json"
-    export_device_features(spark, root, out)
+    """Model-input table built from device features exported to a folder of JSON lines and read back."""
+    out = export_path or scratch_path(spark, "training_features")
+    build_device_features(spark, root).write.option("ignoreNullFields", "true").json(out)
     features = spark.read.schema(feature_schema()).json(out)
     return training_table(spark, root, features)
 

@@ -184,18 +184,21 @@ def _clean_features(df: DataFrame) -> list[Column]:
 
 
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned features of train and test rows, with the stored row index of train rows."""
+    """Cleaned features of train and test rows; train rows also have their stored row index and product flags."""
+    flags = F.array(*[F.coalesce(F.col(c), F.lit(0)).cast("int") for c in PRODUCT_COLUMNS])
     train = stored_index(read_table(spark, root, "bank_panel", with_order=True))
     test = read_table(spark, root, "panel_test")
-    a = train.select(F.lit("train").alias("source"), "fecha_dato", "ncodpers", "row_index", *_clean_features(train))
+    a = train.select(F.lit("train").alias("source"), "fecha_dato", "ncodpers", "row_index", flags.alias("targets"),
+                     *_clean_features(train))
     b = test.select(F.lit("test").alias("source"), "fecha_dato", "ncodpers",
-                    F.lit(None).cast("bigint").alias("row_index"), *_clean_features(test))
+                    F.lit(None).cast("bigint").alias("row_index"), F.lit(None).cast("array<int>").alias("targets"),
+                    *_clean_features(test))
     return a.unionByName(b)
 
 
 def panel_feature_clean(spark: SparkSession, root: str) -> DataFrame:
     """The 11 model features of panel and test rows with missing values as -99."""
-    return clean_rows(spark, root).drop("row_index")
+    return clean_rows(spark, root).drop("row_index", "targets")
 
 
 def shared_codes(clean: DataFrame) -> DataFrame:
@@ -216,22 +219,18 @@ def feature_matrix(clean: DataFrame) -> DataFrame:
         c = codes.where(F.col("column_name") == f).select(F.col("value").alias(f), F.col("code").alias(f"_code_{f}"))
         cur = cur.join(c, f, "left")
     vec = F.array(*[(F.col(f"_code_{f}") if f in TEXT_FEATURES else F.col(f)).cast("double") for f in FEATURES])
-    return cur.select("source", "fecha_dato", "ncodpers", "row_index", vec.alias("features"))
+    return cur.select("source", "fecha_dato", "ncodpers", "row_index", "targets", vec.alias("features"))
 
 
 def panel_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The 11 cleaned and encoded features of each row as one numeric vector."""
-    return feature_matrix(clean_rows(spark, root)).drop("row_index")
+    return feature_matrix(clean_rows(spark, root)).drop("row_index", "targets")
 
 
 def training_tail(spark: SparkSession, root: str, rows: int = TRAINING_ROWS) -> DataFrame:
-    matrix = feature_matrix(clean_rows(spark, root)).where(F.col("source") == "train")
-    panel = stored_index(read_table(spark, root, "bank_panel", with_order=True))
-    total = panel.count()
-    targets = panel.where(F.col("row_index") >= total - rows).select(
-        "row_index", F.array(*[F.coalesce(F.col(c), F.lit(0)).cast("int") for c in PRODUCT_COLUMNS]).alias("targets"))
-    return (matrix.where(F.col("row_index") >= total - rows)
-            .join(targets, "row_index").select("row_index", "ncodpers", "features", "targets"))
+    total = read_table(spark, root, "bank_panel").count()
+    return (feature_matrix(clean_rows(spark, root)).where((F.col("source") == "train") & (F.col("row_index") >= total - rows))
+            .select("row_index", "ncodpers", "features", "targets"))
 
 
 def panel_training_tail(spark: SparkSession, root: str) -> DataFrame:

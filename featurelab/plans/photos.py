@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelab.operators.images import (centered_values, decode_png, grayscale_pixels, network_tensor, one_hot,
+from featurelab.operators.images import (centered_values, decode_image, grayscale_pixels, network_tensor, one_hot,
                                          planar_pixels, resize_pixels, salted_pixels, scaled_values,
                                          small_arrow_batches)
 from featurelab.operators.ordering import contiguous_fold, hash_position
@@ -52,7 +52,7 @@ def ingest_photos(spark: SparkSession, root: str, out: str | None = None) -> tup
         "path", F.substring_index("path", "/", -1).alias("img"),
         F.when(cls != "", "train").otherwise("test").alias("split"),
         F.when(cls != "", cls.cast("int")).alias("class_index"),
-        decode_png(F.col("content")).alias("_d"))
+        decode_image(F.col("content")).alias("_d"))
     decoded = stored(decoded.select("*", "_d.*").drop("_d"), "photo_decoded")
     manifest = (read_table(spark, root, "photo_subjects").groupBy("img")
                 .agg(F.max_by("subject", "line_no").alias("subject")))

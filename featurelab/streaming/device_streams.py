@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.quantiles import quantile_from_counts
 from featurelab.plans.eventlog import QUARTILES, event_app_collapse
+from featurelab.session import stored
 from featurelab.sources.tables import SCHEMAS, read_table
 
 
@@ -70,7 +71,8 @@ def profile_stream(spark: SparkSession, root: str, landing: str, out: str, check
                    files_per_batch: int = 1) -> None:
     """Stream: events joined to static apps and phones; distinct values per (device, kind)."""
     events = _event_stream(spark, landing, files_per_batch)
-    apps = event_app_collapse(spark, root).select("event_id", "app_id", "category")
+    # Stored once, so that a micro-batch reads the collapsed apps instead of collapsing them again.
+    apps = stored(event_app_collapse(spark, root).select("event_id", "app_id", "category"), "event_apps")
     phones = read_table(spark, root, "phone_models").select("device_id", "device_model")
     wide = events.select("event_id", "device_id").join(apps, "event_id", "left").join(phones, "device_id", "left")
     long = wide.select("device_id", F.explode(F.array(*[

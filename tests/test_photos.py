@@ -1,4 +1,4 @@
-"""Photo jobs: the PNG decoder against Spark's image data source, the pixel
+"""Photo jobs: the image decoder against Spark's image data source and Java's PNG writer, the pixel
 transforms against direct NumPy formulas, and the fold laws."""
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _png(img: np.ndarray, filters: list[int]) -> bytes:
 
 def _decode(spark, blobs):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "i int, content binary")
-    return {r.i: r for r in df.select("i", images.decode_png(F.col("content")).alias("d")).select("i", "d.*").collect()}
+    return {r.i: r for r in df.select("i", images.decode_image(F.col("content")).alias("d")).select("i", "d.*").collect()}
 
 
 def test_decoder_handles_every_filter(spark):
@@ -87,6 +87,45 @@ def test_decoder_matches_spark_image_source(spark, sf001, tmp_path):
     assert checked > 0
 
 
+@pytest.mark.parametrize("interlaced", [False, True])
+def test_decoder_reads_every_png_form(spark, interlaced):
+    """Java writes the files: colour, palette, 8-bit and 16-bit gray, and 1-bit images."""
+    jvm, (height, width) = spark.sparkContext._jvm, (11, 13)
+    image_type, rng = jvm.java.awt.image.BufferedImage, np.random.default_rng(4)
+    blobs, wanted = [], []
+    for kind in ("TYPE_INT_RGB", "TYPE_INT_ARGB", "TYPE_BYTE_INDEXED", "TYPE_BYTE_GRAY", "TYPE_USHORT_GRAY", "TYPE_BYTE_BINARY"):
+        picture = image_type(width, height, getattr(image_type, kind))
+        one_channel = kind.endswith("GRAY") or kind.endswith("BINARY")
+        top = {"TYPE_USHORT_GRAY": 65535, "TYPE_BYTE_BINARY": 1}.get(kind, 255)
+        want = np.zeros((height, width, 1 if one_channel else 3), np.uint8)
+        for y in range(height):
+            for x in range(width):
+                if one_channel:
+                    value = int(rng.integers(0, top + 1))
+                    picture.getRaster().setSample(x, y, 0, value)
+                    want[y, x] = round(value * 255 / top)
+                else:
+                    picture.setRGB(x, y, int(rng.integers(0, 1 << 24)) - (1 << 24))
+                    color = picture.getRGB(x, y)
+                    want[y, x] = color & 255, color >> 8 & 255, color >> 16 & 255
+        writer = jvm.javax.imageio.ImageIO.getImageWritersByFormatName("png").next()
+        params, target = writer.getDefaultWriteParam(), jvm.java.io.ByteArrayOutputStream()
+        modes = jvm.javax.imageio.ImageWriteParam
+        params.setProgressiveMode(modes.MODE_DEFAULT if interlaced else modes.MODE_DISABLED)
+        stream = jvm.javax.imageio.ImageIO.createImageOutputStream(target)
+        writer.setOutput(stream)
+        writer.write(None, jvm.javax.imageio.IIOImage(picture, None, None), params)
+        stream.close()
+        blobs.append(bytes(target.toByteArray()))
+        assert blobs[-1][28] == interlaced
+        wanted.append(want)
+    got = _decode(spark, blobs)
+    for i, want in enumerate(wanted):
+        assert got[i].error is None and (got[i].height, got[i].width) == (height, width)
+        pixels = np.frombuffer(got[i].pixels, np.uint8).reshape(height, width, got[i].channels)
+        assert (pixels == want).all(), i
+
+
 def _frame(spark, imgs):
     return spark.createDataFrame(
         [(f"p{i}", im.shape[0], im.shape[1], im.shape[2], im.tobytes()) for i, im in enumerate(imgs)],
