@@ -325,10 +325,10 @@ def _product_labels():
     return [(c, F.element_at(F.col("targets"), i + 1)) for i, c in enumerate(PRODUCT_COLUMNS)]
 
 
-def fit_holding_models(train: DataFrame, make_estimator=None, partitions: int = 8) -> dict:
+def fit_holding_models(train: DataFrame, make_estimator=None) -> dict:
     from featurelab.operators.models import canonical_layout, fit_binary_models, with_vector
 
-    data = with_vector(canonical_layout(train, ["row_index"], partitions), "features")
+    data = with_vector(canonical_layout(train, ["row_index"]), "features")
     return fit_binary_models(data, _product_labels(), make_estimator or holding_forest())
 
 

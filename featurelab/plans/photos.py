@@ -35,6 +35,7 @@ SIDE = 224
 SEED = 42
 TRAIN_CLASS = r"/train/c([0-9])/"
 INPUT_SCALE = 128.0
+TENSORS_PER_PARTITION = 200  # about 240 MB of 64-bit values
 PHOTO_COLUMNS = ["path", "img", "split", "class_index", "subject", "height", "width", "channels", "pixels"]
 
 
@@ -237,7 +238,7 @@ def fold_models(spark: SparkSession, root: str, k: int = 2, epochs: int = 1, see
     train = prepared.join(group_folds(photos, k, seed).select("path", "fold"), "path")
     models = {}
     for f in range(1, k + 1):
-        fit_rows = canonical_layout(train.where(F.col("fold") != f), ["path"])
+        fit_rows = canonical_layout(train.where(F.col("fold") != f), ["path"], TENSORS_PER_PARTITION)
         models[f] = _fit_dense(fit_rows, seed, epochs)
         models[f].write().overwrite().save(f"{model_dir}/fold={f}")
     return train, prepared.where(F.col("split") == "test"), models
