@@ -30,8 +30,9 @@ from featurelab.operators.encoding import ordinal_codes
 from featurelab.operators.ordering import first_by_order
 from featurelab.operators.quantiles import histogram_quantiles, level_suffix
 from featurelab.session import scratch_path, stored
+from featurelab.sources.files import text_scan
 from featurelab.sources.io import single_file_export
-from featurelab.sources.tables import SCHEMAS, read_table
+from featurelab.sources.tables import SCHEMAS, read_table, table_path
 
 QUARTILES = (0.25, 0.5, 0.75)
 AGE_GROUPS = ("F23-", "F24-26", "F27-28", "F29-32", "F33-42", "F43+",
@@ -498,6 +499,17 @@ def event_log_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     return result
 
 
+def load_event_log_text(spark: SparkSession, text_root: str, out: str | None = None) -> DataFrame:
+    """Load the five event-log tables from delimited text, store them as Parquet and join the wide event table.
+
+    ``text_root/<table>`` holds each table's files; text values are kept as they are.
+    """
+    out = out or scratch_path(spark, "event_log_tables")
+    for name in EVENT_LOG_TABLES:
+        text_scan(spark, f"{text_root}/{name}", SCHEMAS[name], keep_blank=True).write.parquet(table_path(out, name))
+    return wide_event_table(spark, out)
+
+
 def event_log_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Broken references of the event log, as one row of counts."""
     events = read_table(spark, root, "device_events")

@@ -75,7 +75,7 @@ def store_typed_panel(spark: SparkSession, root: str, out: str | None = None) ->
     return out
 
 
-def _typed_schema() -> T.StructType:
+def typed_schema() -> T.StructType:
     fields = []
     for f in SCHEMAS["bank_panel"].fields:
         if f.name in INT_COLUMNS:
@@ -88,7 +88,7 @@ def _typed_schema() -> T.StructType:
 
 
 def read_typed_panel(spark: SparkSession, path: str) -> DataFrame:
-    schema = _typed_schema()
+    schema = typed_schema()
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -183,11 +183,9 @@ def _clean_features(df: DataFrame) -> list[Column]:
     return out
 
 
-def clean_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned features of train and test rows; train rows also have their stored row index and product flags."""
+def clean_frames(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Cleaned features of train and test rows; train rows also have their ``row_index`` and product flags."""
     flags = F.array(*[F.coalesce(F.col(c), F.lit(0)).cast("int") for c in PRODUCT_COLUMNS])
-    train = stored_index(read_table(spark, root, "bank_panel", with_order=True))
-    test = read_table(spark, root, "panel_test")
     a = train.select(F.lit("train").alias("source"), "fecha_dato", "ncodpers", "row_index", flags.alias("targets"),
                      *_clean_features(train))
     b = test.select(F.lit("test").alias("source"), "fecha_dato", "ncodpers",
@@ -196,6 +194,12 @@ def clean_rows(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(b)
 
 
+def clean_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned features of the panel, with stored row positions, and of the test snapshot."""
+    return clean_frames(stored_index(read_table(spark, root, "bank_panel", with_order=True)),
+                        read_table(spark, root, "panel_test"))
+
+
 def panel_feature_clean(spark: SparkSession, root: str) -> DataFrame:
     """The 11 model features of panel and test rows with missing values as -99."""
     return clean_rows(spark, root).drop("row_index", "targets")
@@ -227,12 +231,16 @@ def panel_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return feature_matrix(clean_rows(spark, root)).drop("row_index", "targets")
 
 
-def training_tail(spark: SparkSession, root: str, rows: int = TRAINING_ROWS) -> DataFrame:
-    total = read_table(spark, root, "bank_panel").count()
-    return (feature_matrix(clean_rows(spark, root)).where((F.col("source") == "train") & (F.col("row_index") >= total - rows))
+def matrix_tail(matrix: DataFrame, total: int, rows: int = TRAINING_ROWS) -> DataFrame:
+    """The last ``rows`` of ``total`` train rows."""
+    return (matrix.where((F.col("source") == "train") & (F.col("row_index") >= total - rows))
             .select("row_index", "ncodpers", "features", "targets"))
 
 
+def training_tail(spark: SparkSession, root: str, rows: int = TRAINING_ROWS) -> DataFrame:
+    return matrix_tail(feature_matrix(clean_rows(spark, root)), read_table(spark, root, "bank_panel").count(), rows)
+
+
 def panel_training_tail(spark: SparkSession, root: str) -> DataFrame:
     """The last 600,000 stored panel rows with feature vectors and product targets."""
     return training_tail(spark, root)
@@ -240,11 +248,14 @@ def panel_training_tail(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- holdings
 
-def last_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    panel = read_table(spark, root, "bank_panel", with_order=True)
+def last_rows(panel: DataFrame) -> DataFrame:
     return last_by_order(panel, ["ncodpers"], ["_file", "_row"], ["fecha_dato", "segmento", *PRODUCT_COLUMNS])
 
 
+def last_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return last_rows(read_table(spark, root, "bank_panel", with_order=True))
+
+
 def panel_last_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's last stored panel row (segment and product flags, nulls kept)."""
     return last_snapshot(spark, root)
@@ -387,20 +398,35 @@ def panel_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     return cross_validate_holdings(train)
 
 
-def product_recommendations(spark: SparkSession, root: str, out_dir: str | None = None, folds: int = 3) -> DataFrame:
+def fit_and_recommend(train: DataFrame, test_rows: DataFrame, held: DataFrame, model_path: str) -> DataFrame:
+    """Fit and store the per-product models, then recommend to each test row's customer what they do not hold."""
+    from featurelab.operators.models import save_models
+
+    models = fit_holding_models(train)
+    save_models(models, model_path)
+    scored = score_holdings(models, test_rows).select("ncodpers", F.col("probs").alias("scores"))
+    return recommend_top_k(scored, held)
+
+
+def train_and_test_rows(panel: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training tail of ``panel``, which carries ``row_index``, and one encoded row per test customer."""
+    matrix = feature_matrix(clean_frames(panel, test))
+    train = stored(matrix_tail(matrix, panel.count()), "panel_training_tail")
+    return train, matrix.where(F.col("source") == "test").dropDuplicates(["ncodpers"])
+
+
+def product_recommendations(spark: SparkSession, root: str, out_dir: str | None = None, folds: int = 3,
+                            panel_path: str | None = None, test_path: str | None = None) -> DataFrame:
     """End to end: clean and encode train and test together, cross-validate,
     fit and store the per-product model, then recommend up to seven unowned
     products per test customer by predicted probability.  The CSV is written
-    under ``out_dir`` with the mean cross-validated score in its name."""
-    from featurelab.operators.models import save_models
-
+    under ``out_dir`` with the mean cross-validated score in its name.
+    ``panel_path`` and ``test_path`` replace the tables under ``root``."""
     out_dir = out_dir or scratch_path(spark, "product_recommendations")
-    train = stored(training_tail(spark, root), "panel_training_tail")
+    panel = read_table(spark, root, "bank_panel", with_order=True, path=panel_path)
+    train, test_rows = train_and_test_rows(stored_index(panel), read_table(spark, root, "panel_test", path=test_path))
     cv = cross_validate_holdings(train, folds)
     mean_score = cv.where(F.col("fold") == 0).first()["accuracy"] or 0.0
-    models = fit_holding_models(train)
-    save_models(models, f"{out_dir}/model")
-    scored = score_holdings(models, _test_matrix(spark, root)).select("ncodpers", F.col("probs").alias("scores"))
-    recs = recommend_top_k(scored, owned(spark, root))
-    path = f"{out_dir}/recommendations_{mean_score:.5f}.csv"
-    return _export_recommendations(recs, path)
+    held = last_rows(panel).select("ncodpers", owned_array().alias("owned"))
+    recs = fit_and_recommend(train, test_rows, held, f"{out_dir}/model")
+    return _export_recommendations(recs, f"{out_dir}/recommendations_{mean_score:.5f}.csv")

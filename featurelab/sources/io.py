@@ -25,6 +25,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that fit a glob pattern."""
+    fs, p = _fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(p) or []]
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: to a fresh name, then renamed over ``path``."""
     fs, target = _fs(spark, path)

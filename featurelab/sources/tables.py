@@ -85,8 +85,8 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, with_order: bool = False) -> DataFrame:
-    """Read table ``name`` from ``root`` with its declared schema.
+def read_table(spark: SparkSession, root: str, name: str, with_order: bool = False, path: str | None = None) -> DataFrame:
+    """Read table ``name`` from ``root``, or from ``path`` if given, with its declared schema.
 
     Photo listings may store the modification time with a zone; it is read as
     stored and the declared columns are selected.  With ``with_order`` the
@@ -95,7 +95,7 @@ def read_table(spark: SparkSession, root: str, name: str, with_order: bool = Fal
     depending on how the scan is split into partitions.
     """
     schema = SCHEMAS[name]
-    path = table_path(root, name)
+    path = path or table_path(root, name)
     if name == "photos":
         df = spark.read.parquet(path)
         df = df.select(
