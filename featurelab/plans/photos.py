@@ -25,7 +25,7 @@ from featurelab.operators.images import (centered_values, decode_image, grayscal
                                          small_arrow_batches)
 from featurelab.operators.ordering import contiguous_fold, hash_position
 from featurelab.session import scratch_path, stored
-from featurelab.sources.io import single_file_export
+from featurelab.sources.io import read_text_file, single_file_export, write_text_file
 from featurelab.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -215,6 +215,14 @@ def _fit_dense(train: DataFrame, seed: int, max_iter: int):
     return mlp.fit(train)
 
 
+def _model_rows(photos: DataFrame) -> DataFrame:
+    """Classifier input ``x``, the tensor scaled to about [-1, 1] so that the softmax stays finite, and class ``y``."""
+    from pyspark.ml.functions import array_to_vector
+
+    return (tensors(photos, scale=1.0 / INPUT_SCALE).withColumn("x", array_to_vector("tensor")).drop("tensor")
+            .withColumn("y", F.col("class_index").cast("double")))
+
+
 def fold_models(spark: SparkSession, root: str, k: int = 2, epochs: int = 1, seed: int = SEED,
                 model_dir: str | None = None):
     """One dense classifier per person-grouped fold, trained on the other folds.
@@ -223,31 +231,38 @@ def fold_models(spark: SparkSession, root: str, k: int = 2, epochs: int = 1, see
     training photos.
 
     Returns (prepared training rows with fold, test rows, {fold: model}).
-    Each model is stored under ``model_dir/fold=<k>``.
+    Each model is stored under ``model_dir/fold=<k>``; the file ``FOLDS``,
+    written last, tells how many there are.
     """
-    from pyspark.ml.functions import array_to_vector
-
     from featurelab.operators.models import canonical_layout
 
     model_dir = model_dir or scratch_path(spark, "photo_fold_models")
     photos = photo_table(spark, root)
     # Tensors feed every fold model and the scoring passes: kept once, spilling to disk when large.
-    # The classifier sees the tensor scaled to about [-1, 1] so its softmax stays finite.
-    prepared = (tensors(photos, scale=1.0 / INPUT_SCALE).withColumn("x", array_to_vector("tensor")).drop("tensor")
-                .withColumn("y", F.col("class_index").cast("double")).persist(StorageLevel.MEMORY_AND_DISK))
+    prepared = _model_rows(photos).persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.join(group_folds(photos, k, seed).select("path", "fold"), "path")
     models = {}
     for f in range(1, k + 1):
         fit_rows = canonical_layout(train.where(F.col("fold") != f), ["path"], TENSORS_PER_PARTITION)
         models[f] = _fit_dense(fit_rows, seed, epochs)
         models[f].write().overwrite().save(f"{model_dir}/fold={f}")
+    write_text_file(spark, f"{model_dir}/FOLDS", str(k))
     return train, prepared.where(F.col("split") == "test"), models
 
 
-def _probs(model, rows: DataFrame) -> DataFrame:
+def _probs(model, rows: DataFrame, out: str = "probs") -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
-    return model.transform(rows).withColumn("probs", vector_to_array("probability"))
+    return (model.transform(rows).withColumn(out, vector_to_array("probability"))
+            .drop("probability", "rawPrediction", "prediction"))
+
+
+def blended_scores(models: dict, rows: DataFrame) -> DataFrame:
+    """Mean class probabilities c0 to c9 over all fold models, applied in one pass over the photos."""
+    for f, m in models.items():
+        rows = _probs(m, rows, f"_fold{f}")
+    return rows.select("path", "img", *[
+        (sum(F.col(f"_fold{f}")[i] for f in models) / len(models)).alias(f"c{i}") for i in range(N_CLASSES)])
 
 
 def photo_dense_head(spark: SparkSession, root: str, k: int = 2, epochs: int = 3) -> DataFrame:
@@ -277,13 +292,40 @@ def photo_class_scores(spark: SparkSession, root: str, k: int = 2, epochs: int =
         loss = v.agg(F.avg(-F.ln(F.greatest(p_true, F.lit(1e-15))))).first()[0]
         log.info("fold %d validation log loss %s", f, loss)
         losses.append(loss if loss is not None else float("nan"))
-    scored = None
-    for f, m in models.items():
-        s = _probs(m, test).select("img", "path", F.posexplode("probs").alias("cls", "p"))
-        scored = s if scored is None else scored.unionByName(s)
-    blended = scored.groupBy("path", "img").pivot("cls", list(range(N_CLASSES))).agg(F.avg("p"))
-    result = blended.select(*[F.col(str(i)).alias(f"c{i}") for i in range(N_CLASSES)], "img")
+    result = blended_scores(models, test).select(*[f"c{i}" for i in range(N_CLASSES)], "img")
     score = float(np.nanmean(losses)) if losses else float("nan")
     name = f"{out_dir}/submission_loss_{score:.6f}_{time.strftime('%Y-%m-%d-%H-%M')}.csv"
     single_file_export(result, name, "csv", header="true")
     return result
+
+
+def load_fold_models(spark: SparkSession, model_dir: str, first: int = 1, last: int | None = None) -> dict | None:
+    """Models of folds ``first`` to ``last`` (default: all) that an earlier run stored, or None if it stored none."""
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+
+    folds = int(read_text_file(spark, f"{model_dir}/FOLDS") or 0)
+    if not folds:
+        return None
+    last = folds if last is None else last
+    if not 1 <= first <= last <= folds:
+        raise ValueError(f"folds {first} to {last} were asked for, but {model_dir} holds folds 1 to {folds}")
+    return {f: MultilayerPerceptronClassificationModel.load(f"{model_dir}/fold={f}") for f in range(first, last + 1)}
+
+
+def photo_stored_model_scores(spark: SparkSession, root: str, scores_dir: str | None = None, first: int = 1,
+                              last: int | None = None, out: str | None = None) -> DataFrame:
+    """Blended class probabilities of the test photos from fold models stored by ``photo_class_scores``.
+
+    ``scores_dir`` is the ``out_dir`` of that run.  Models are trained only if
+    it holds none.  Writes a CSV (c0..c9, img) at ``out``.
+    """
+    scores_dir = scores_dir or scratch_path(spark, "photo_class_scores")
+    models = load_fold_models(spark, f"{scores_dir}/models", first, last)
+    if models is None:
+        photo_class_scores(spark, root, out_dir=scores_dir)
+        models = load_fold_models(spark, f"{scores_dir}/models", first, last)
+    test = photo_table(spark, root).where(F.col("split") == "test")
+    result = stored(blended_scores(models, _model_rows(test)), "photo_stored_model_scores")
+    single_file_export(result.select(*[f"c{i}" for i in range(N_CLASSES)], "img"),
+                       out or scratch_path(spark, "photo_stored_model_scores") + ".csv", "csv", header="true")
+    return result

@@ -209,3 +209,23 @@ def test_class_scores(spark, sf001):
     n_test = sum(1 for r in ph.photo_ingest(spark, sf001).collect() if r.split == "test")
     assert len(rows) == n_test
     assert all(abs(sum(r[f"c{i}"] for i in range(10)) - 1) < 1e-6 for r in rows)
+
+
+def test_stored_fold_models_score_without_training(spark, sf001, tmp_path, monkeypatch):
+    place = str(tmp_path / "scores")
+    trained = {r.img: r for r in ph.photo_class_scores(spark, sf001, out_dir=place).collect()}
+
+    def no_training(*args, **kwargs):
+        raise AssertionError("stored models must be used")
+
+    monkeypatch.setattr(ph, "fold_models", no_training)
+    out = str(tmp_path / "scores.csv")
+    scored = ph.photo_stored_model_scores(spark, sf001, place, out=out).collect()
+    names = [f"c{i}" for i in range(10)]
+    assert len(scored) == len(trained) > 0
+    for r in scored:
+        assert abs(sum(r[c] for c in names) - 1) < 1e-6
+        assert all(abs(r[c] - trained[r.img][c]) < 1e-6 for c in names)
+    assert spark.read.option("header", "true").csv(out).columns == [*names, "img"]
+    with pytest.raises(ValueError, match="folds 2 to 3"):
+        ph.photo_stored_model_scores(spark, sf001, place, first=2, last=3)
