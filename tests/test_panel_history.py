@@ -96,3 +96,21 @@ def test_backtest_uses_only_earlier_months(spark, sf001, tmp_path, monkeypatch):
     assert {k: r.recommended for k, r in given.items()} == {k: r.recommended for k, r in changed.items()}
     assert {k: r.added for k, r in given.items()} != {k: r.added for k, r in changed.items()}
     assert all((r.average_precision is None) == (r.added == []) for r in given.values())
+
+
+def test_recommendations_from_given_locations(spark, sf001, tmp_path, monkeypatch):
+    quick = panel.holding_forest(trees=2)
+    monkeypatch.setattr(panel, "holding_forest", lambda: quick)
+    rows = read_table(spark, sf001, "bank_panel").coalesce(1)
+    customers = read_table(spark, sf001, "panel_test")
+    full = customers.join(rows.select("ncodpers"), "ncodpers", "left_semi").agg(F.min("ncodpers")).first()[0]
+    # One customer is made to hold every product, so nothing is left to recommend.
+    rows = rows.withColumns({c: F.when(F.col("ncodpers") == full, 1).otherwise(F.col(c)) for c in PRODUCT_COLUMNS})
+    places = {"panel_path": str(tmp_path / "panel"), "test_path": str(tmp_path / "customers")}
+    rows.write.parquet(places["panel_path"])
+    customers.write.parquet(places["test_path"])
+    got = panel.product_recommendations(spark, "", str(tmp_path / "out"), folds=2, **places).collect()
+    names = {r.ncodpers: r.added_products for r in got}
+    assert len(names) == len(got) == customers.select("ncodpers").distinct().count()
+    assert names.pop(full) == "" and all(len(n.split()) == 7 or n == "" for n in names.values())
+    assert any(f.startswith("recommendations_") for f in os.listdir(tmp_path / "out"))
