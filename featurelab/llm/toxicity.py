@@ -1,7 +1,10 @@
 """Toxicity scores from a small recurrent network written in NumPy.
 
 Every word enters as its own vector, if at least ``WORD_TEXTS`` training
-passages hold it, beside the mean vector of its byte trigrams.  A bidirectional gated recurrent unit reads windows of
+passages hold it, beside the mean vector of its byte trigrams.  A word of more
+than ``WORD_BYTES`` bytes, such as a sentence in a script without spaces, enters
+as several words, so all of it counts.  A bidirectional gated recurrent unit
+reads windows of
 ``WINDOW`` words that overlap by ``OVERLAP``; attention pools each window's
 states into one probability, and a text scores as its most toxic window.
 Training fits the network on a bounded sample of labelled passages: first
@@ -23,6 +26,7 @@ from featurelab.llm.words import _FOLDED, word_spans
 WINDOW, OVERLAP = 32, 8
 GRAM_BUCKETS = 1 << 12
 WORD_TEXTS = 8
+WORD_BYTES = 64
 WIDTH, HIDDEN, ATTENTION = 8, 12, 8
 WINDOWS_AT_ONCE = 2048
 
@@ -58,18 +62,18 @@ class Words:
     """The distinct words of a batch of texts, and the windows of word numbers that cover every text."""
 
     def __init__(self, texts: pa.Array):
-        data, starts, ends, hashes, first = word_spans(texts)
+        data, starts, ends, hashes, first = word_spans(texts, WORD_BYTES)
         distinct, index, numbers = np.unique(hashes, return_index=True, return_inverse=True)
         self.distinct, self.texts_with = distinct, np.bincount(np.unique(
             np.repeat(np.arange(len(first) - 1), np.diff(first)) * len(distinct) + numbers) % max(len(distinct), 1), minlength=len(distinct))
         # Trigrams of each distinct word with one white-space byte on both sides.
-        begin, size = starts[index], np.minimum(ends[index] - starts[index], 64)
+        begin, size = starts[index], ends[index] - starts[index]
         self.gram_start = np.r_[0, np.cumsum(size)[:-1]].astype(np.int64) if len(size) else np.zeros(0, np.int64)
         self.gram_count = size
         at = np.repeat(begin - self.gram_start, size) + np.arange(size.sum())
         folded = _FOLDED[data].astype(np.uint32)
         before = np.where(at == np.repeat(begin, size), np.uint32(32), folded[at - 1]) if len(at) else at.astype(np.uint32)
-        last = at == np.repeat(begin + (ends[index] - starts[index]) - 1, size)
+        last = at == np.repeat(begin + size - 1, size)
         after = np.where(last, np.uint32(32), folded[np.minimum(at + 1, len(data) - 1)]) if len(at) else before
         code = (before << np.uint32(16) | folded[at] << np.uint32(8) | after) if len(at) else before
         self.gram = (code * np.uint32(2654435761) >> np.uint32(20)).astype(np.int64)

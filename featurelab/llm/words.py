@@ -40,22 +40,35 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _slice_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word of ``data``."""
+def _pieces(starts: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the pieces of at most ``longest`` bytes that cover each word, each overlapping the next by two bytes."""
+    step = longest - 2
+    count = np.maximum(1, -(-(ends - starts - 2) // step))
+    turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    begin = np.repeat(starts, count) + turn * step
+    return begin, np.minimum(begin + longest, np.repeat(ends, count))
+
+
+def _slice_hashes(data: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of ``data``, or of the pieces of words over ``longest`` bytes."""
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = _IS_WORD[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[0::2], edges[1::2]
+    if longest is not None:
+        starts, ends = _pieces(starts, ends, longest)
     up, down = _power_tables(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=total[1:])
     return starts, ends, mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: pa.Array, longest: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The UTF-8 bytes of ``texts``, start, end and hash of every word in them, and each text's first word.
 
     The last array has one more entry than ``texts``; null texts have no words.
+    With ``longest``, a word of more bytes comes as several words: pieces that
+    overlap by two bytes, so that each run of three bytes lies whole in one.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -69,7 +82,7 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         while end < len(data) and _IS_WORD[data[end - 1]]:  # a slice ends after white space
             space = np.flatnonzero(~_IS_WORD[data[end:end + SLICE_BYTES]])
             end = end + int(space[0]) + 1 if len(space) else min(end + SLICE_BYTES, len(data))
-        starts, ends, hashes = _slice_hashes(data[at:end])
+        starts, ends, hashes = _slice_hashes(data[at:end], longest)
         found.append((starts + at, ends + at, hashes))
         at = end
     starts, ends, hashes = map(np.concatenate, zip(*found))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from featurelab.llm import chat, decontamination, language, mixing, token_counts, toxicity, url_filter
-from featurelab.llm.words import word_hashes
+from featurelab.llm.words import word_hashes, word_spans
 
 
 def test_language_of_held_out_documents(spark, sf001):
@@ -70,6 +70,18 @@ def test_windows_cover_every_word():
         assert covered == set(range(n))
 
 
+def test_every_part_of_a_text_without_spaces_counts():
+    plain = "".join(chr(0x4E00 + i) for i in range(150))  # one word of 450 bytes
+    changed = [plain[:at] + "\u00df" + plain[at + 1:] for at in range(len(plain))]
+    words = toxicity.Words(pa.array([plain, *changed]))
+    logits = toxicity.text_logits(toxicity.new_network(words.distinct[:0]), words, 1 + len(changed))
+    assert (logits[1:] != logits[0]).all()
+    data, starts, ends, _, first = word_spans(pa.array([plain, "x" * 64, "x" * 65]), toxicity.WORD_BYTES)
+    assert np.diff(first).tolist() == [8, 1, 2] and (ends - starts).max() == toxicity.WORD_BYTES
+    held = {data[at:at + 3].tobytes() for a, b in zip(starts[:8], ends[:8]) for at in range(a, b - 2)}
+    assert held == {plain.encode()[at:at + 3] for at in range(448)}
+
+
 def test_conversations_read_back(spark):
     rng = random.Random(2)
     parts = ["<s>", "</s>", "<\\/s>", "[INST]", "[/INST]", "[\\\\INST]", "<<SYS>>", "<</SYS>>", "<|end|>", "<|turn|>", "<", "\\", "|", "s>", "\n", "é😀", " x "]
