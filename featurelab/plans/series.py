@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.operators.ordering import global_position
+from featurelab.session import stored
 from featurelab.sources.tables import read_table
 
 def series_order() -> list:
@@ -79,11 +80,25 @@ def best_step(history: DataFrame, run: str = "run", step: str = "step", metric:
                        "stop_step", "n_steps")
 
 
-def gbt_validation_history(spark: SparkSession, root: str, iterations: int = 60, seed: int = 42) -> DataFrame:
+def until_no_gain(losses: list[float], patience: int) -> list[float] | None:
+    """The losses up to the round where the lowest is ``patience`` rounds old; None if they end before."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return losses[:i + 1]
+    return None
+
+
+def gbt_validation_history(spark: SparkSession, root: str, patience: int = 50, seed: int = 42) -> DataFrame:
     """Validation log loss after every boosting round of a classifier on the embeddings.
 
     Label: whether the first element is the largest of the first four.
     Rows of the 'valid' holdout split (20%) validate; the rest train.
+    Boosting goes on until ``patience`` rounds bring no gain.  MLlib cannot
+    resume a fit, so one that ends too early is repeated with twice the
+    rounds; with one seed its first rounds come out the same.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
@@ -95,18 +110,23 @@ def gbt_validation_history(spark: SparkSession, root: str, iterations: int = 60,
     head = F.slice("embedding", 1, 4)
     rows = emb.select("vec_id", array_to_vector("embedding").alias("x"),
                       (F.element_at("embedding", 1) == F.array_max(head)).cast("double").alias("y"))
-    rows = rows.join(embedding_holdout_split(spark, root, seed=seed), "vec_id")
+    rows = stored(rows.join(embedding_holdout_split(spark, root, seed=seed), "vec_id"), "boosting_rows")
     train = canonical_layout(rows.where(F.col("split") != "valid"), ["vec_id"])
     valid = rows.where(F.col("split") == "valid")
-    model = GBTClassifier(featuresCol="x", labelCol="y", maxIter=iterations, maxDepth=3, seed=seed).fit(train)
-    losses = model.evaluateEachIteration(valid)
+    if train.select("y").distinct().count() < 2:
+        raise ValueError("all training rows have one label, so the loss falls for ever and no round is best")
+    rounds, losses = 3 * patience, None
+    while losses is None:
+        model = GBTClassifier(featuresCol="x", labelCol="y", maxIter=rounds, maxDepth=3, seed=seed).fit(train)
+        losses = until_no_gain(model.evaluateEachIteration(valid), patience)
+        rounds *= 2
     return spark.createDataFrame([("gbt_embeddings", i + 1, float(v)) for i, v in enumerate(losses)],
                                  "run string, step int, metric double")
 
 
 def best_iteration(spark: SparkSession, root: str, patience: int = 50) -> DataFrame:
     """Earliest boosting round with the best validation loss, with early stopping."""
-    return best_step(gbt_validation_history(spark, root), patience=patience)
+    return best_step(gbt_validation_history(spark, root, patience), patience=patience)
 
 
 def smoothed_rows(df: DataFrame, decay: float = 0.5, block: int = 128, opening: DataFrame | None = None) -> DataFrame:
