@@ -2,7 +2,9 @@
 
 A document is compared with each item in windows of the item's own length.
 Both are sets of five-word shingles with weights, the number of times each
-occurs, and have a SimHash of ``BITS`` bits.  Item fingerprints are indexed
+occurs, and have a SimHash of ``BITS`` bits.  Each repeat of a shingle votes
+as an element of its own, so a long run of equal words cannot outvote the rest
+and fingerprints follow the weighted similarity.  Item fingerprints are indexed
 by their bytes: of two fingerprints within ``RADIUS`` bits, at least one byte
 differs by no more than ``RADIUS // BLOCKS`` bits, so looking up the bytes
 and their near neighbours misses none.  Windows found that way are verified
@@ -23,7 +25,7 @@ from featurelab.llm.tables import read_text_table
 from featurelab.llm.words import mix, shingle_hashes, word_hashes
 
 BITS, BLOCKS = 128, 16
-RADIUS = 31
+RADIUS = 47  # at a similarity of 0.8, 19 bits differ on average, with a deviation of 4
 MAX_BENCHMARK_BYTES = 64 << 20
 FILTER_BITS = 22
 WINDOWS_AT_ONCE = 4096
@@ -49,12 +51,31 @@ def _signs(shingles: np.ndarray) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), axis=1).astype(np.int8) * np.int8(2) - np.int8(1)
 
 
+def _numbered(shingles: np.ndarray) -> np.ndarray:
+    """The shingles in sorted order, with every repeat of one turned into a hash of its own."""
+    ordered = np.sort(shingles)
+    turn = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+    return np.where(turn > 0, mix(ordered + mix(turn.astype(np.uint64))), ordered)
+
+
+def _repeat_ends(shingles: np.ndarray) -> np.ndarray:
+    """For each start, the first position by which some shingle has come twice."""
+    order = np.argsort(shingles, kind="stable")
+    again = np.full(len(shingles), len(shingles))
+    same = shingles[order[1:]] == shingles[order[:-1]]
+    again[order[:-1][same]] = order[1:][same]
+    return np.minimum.accumulate(again[::-1])[::-1]
+
+
 def fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash bytes of the windows of ``size`` shingles at ``starts``; each shingle votes as often as it occurs."""
+    """SimHash bytes of the windows of ``size`` shingles at ``starts``; each shingle votes as often as it occurs, anew each time."""
     first = int(starts.min())
     total = np.zeros((int(starts.max()) - first + size + 1, BITS), np.int32)
     np.cumsum(_signs(shingles[first:first + len(total) - 1]), axis=0, out=total[1:])
-    return np.packbits(total[starts - first + size] > total[starts - first], axis=1)
+    votes = total[starts - first + size] - total[starts - first]
+    for k in np.flatnonzero(_repeat_ends(shingles[first:first + len(total) - 1])[starts - first] < starts - first + size):
+        votes[k] = _signs(_numbered(shingles[starts[k]:starts[k] + size])).sum(axis=0, dtype=np.int32)
+    return np.packbits(votes > 0, axis=1)
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -106,8 +127,9 @@ def find_items(words: np.ndarray, benchmark: Benchmark, threshold: float) -> lis
                 close = np.zeros((len(some), len(items)), bool)
                 for block in range(BLOCKS):
                     close |= near[block, seen[:, block]] if near.shape[0] == BLOCKS else False
-                for at, k in zip(*np.nonzero(close)):
-                    if np.bitwise_count(seen[at] ^ prints[k]).sum() <= RADIUS:
+                for at in np.flatnonzero(close.any(axis=1)):
+                    there = np.flatnonzero(close[at])
+                    for k in there[np.bitwise_count(seen[at] ^ prints[there]).sum(axis=1) <= RADIUS]:
                         found = weighted_similarity(shingles[some[at]:some[at] + span], sets[k])
                         if found >= threshold and found > best.get(items[k], {"similarity": 0})["similarity"]:
                             best[items[k]] = {"item_id": items[k], "similarity": found, "start_word": int(some[at])}

@@ -158,6 +158,16 @@ def test_planted_benchmark_items_are_found(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, index).collect()} == {i for i, w in enumerate(want) if not w}
 
 
+def test_items_with_other_blanks_to_fill_in_are_found():
+    rng = random.Random(4)
+    for blanks in (9, 40):
+        for _ in range(60):
+            words = [f"w{rng.randrange(10**6)}" for _ in range(12 * blanks + 16)]
+            item, text = (" ".join(words[:50] + [mark] * blanks + words[50:]) for mark in ("____", "...."))
+            hashes, _ = word_hashes(pa.array([text]))
+            assert [x["item_id"] for x in decontamination.find_items(hashes, decontamination.index_benchmark([(7, item)]), 0.8)] == [7]
+
+
 def test_fingerprint_index_misses_nothing_within_radius():
     rng = np.random.default_rng(8)
     for _ in range(200):
