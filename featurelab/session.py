@@ -61,11 +61,11 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "featurelab", job, uuid.uuid4().hex)
 
 
-def stored(df, job: str):
-    """Write ``df`` under the shared folder and return it read back.
+def stored(df, job: str, **options):
+    """Write ``df`` under the shared folder and return it read back; ``options`` go to the Parquet writer.
 
-    Used to cut lineage of small tables that several later steps reuse.
+    Used to cut lineage of tables that several later steps reuse.
     """
     path = scratch_path(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
