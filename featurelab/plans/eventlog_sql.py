@@ -228,7 +228,7 @@ LEFT JOIN phone ph ON s.device_id = ph.device_id
 LEFT JOIN feat ON s.device_id = feat.device_id
 """
 
-EVENT_LOG_INGEST_SQL = """
+EVENT_LOG_INGEST_SQL = f"""
 SELECT 'device_events' AS table_name, count(*) AS rows_in, count(*) FILTER (WHERE event_id IS NULL) AS null_keys,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM device_events) d) AS repeated_rows, 0 AS blank_labels
 FROM device_events
