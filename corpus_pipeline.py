@@ -24,8 +24,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that many documents share out of all but the last of them."""
-    return line_dedup.dedup_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """Take lines that many documents share out of all but the last of them.
+
+    Documents that consist mostly of such lines stay whole, so that the next
+    stage still recognises copies and keeps one of them with all its text.
+    """
+    return line_dedup.dedup_lines(docs, least_left=0.5).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -77,10 +77,18 @@ def without_lines(text: Column, dropped: Column) -> Column:
     return F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``, and the bitmap ``dropped`` in place of any column so named."""
+def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, least_left: float = 0.0) -> DataFrame:
+    """``docs`` with the repeated lines taken out of ``text``, and the bitmap ``dropped`` in place of any column so named.
+
+    A document of which less than the share ``least_left`` would stay keeps
+    all its lines: it is a copy, to be judged as a whole, and no document with
+    some lines of others.
+    """
     bitmaps = drop_bitmaps(repeated_lines(docs.select("doc_id", "text"), min_chars, min_docs)).withColumnRenamed("doc_id", "_doc")
     joined = docs.drop("dropped").join(bitmaps, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    if least_left > 0:
+        left = F.length(without_lines(F.col("text"), F.col("dropped")))
+        joined = joined.withColumn("dropped", F.when(left >= least_left * F.length("text"), F.col("dropped")))
     return joined.withColumn("text", without_lines(F.col("text"), F.col("dropped")))
 
 
