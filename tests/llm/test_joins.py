@@ -127,3 +127,21 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert ngram_join.similar_documents(docs).collect() == [] == line_dedup.dedup_lines(docs).collect()
     assert embedding_dedup.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
+
+
+def test_rows_that_repeat_an_id_keep_their_own_text(spark):
+    base = [f"w{i}" for i in range(40)]
+    rows = [(1, "nothing alike here at all"), (1, " ".join(base)), (2, " ".join(base[:-1] + ["x"])), (1, " ".join(base)), (3, "one two three")]
+    got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert got == Counter([(1, 1, 1), (1, 36, 1), (2, 36, 1), (1, 36, 1), (3, 1, 3)])
+
+
+def test_a_set_between_two_others_keeps_their_link(spark):
+    """Sets that share signatures only by way of a third, dissimilar one stay in a family."""
+    rng = random.Random(5)
+    first = [f"w{rng.randrange(10_000)}" for _ in range(400)]
+    second = first[:390] + ["other"] * 10
+    rows = [(i, " ".join(first[40 * i:40 * i + 60])) for i in range(9)] + [(20, " ".join(first)), (21, " ".join(second))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()}
+    assert got == {i: i for i in range(9)} | {20: 20, 21: 20}
