@@ -11,6 +11,7 @@ boundary, it is widened, up to the whole text if need be.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from featurelab.llm.tables import read_text_table
 
 CHUNK, OVERLAP = 1 << 16, 256
 MODEL_FILE = "piece_bpe_32k.model"
+JOINT = re.compile("[^ ▁] ")
 SPACES = (" ", "▁")  # a space and the mark that stands for it in the vocabulary
 
 
@@ -54,7 +56,11 @@ def count_long(model, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) ->
     while end < len(text):
         width = overlap
         while True:
-            begin, after = max(start, end - width), min(end - width + chunk + width, len(text))
+            while end - width > start and not JOINT.search(text, end - width, end):
+                width *= 4
+            begin = max(start, end - width)
+            # Without a joint in the whole chunk, twice as much is encoded next, so long texts stay cheap.
+            after = min(end + (chunk if begin > start else max(chunk, end - start)), len(text))
             following = model.encode(text[begin:after], return_type="proto").pieces
             joints = (at for at in range(end - 1, begin, -1) if text[at] == " " and text[at - 1] not in SPACES)
             joint = next(((left, right) for at in joints if (left := _first_token_from(pieces, size(start, at))) is not None

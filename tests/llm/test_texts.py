@@ -176,3 +176,23 @@ def test_fingerprint_index_misses_nothing_within_radius():
         assert decontamination._NEAR[a, b].any()
     hashes, _ = word_hashes(pa.array(["a b c"]))
     assert decontamination.weighted_similarity(hashes, hashes) == 1
+
+
+def test_long_text_without_spaces_is_encoded_a_few_times_only():
+    class Model:  # one token for each character; counts what it is given
+        seen = 0
+
+        def encode(self, text, return_type):
+            from types import SimpleNamespace
+
+            self.seen += len(text)
+            at = [0]
+            for c in text:
+                at.append(at[-1] + len(c.encode()))
+            return SimpleNamespace(pieces=[SimpleNamespace(begin=b) for b in at[:-1]])
+
+    model, text = Model(), "字" * 200_000
+    assert token_counts.count_long(model, text, chunk=1 << 12) == len(text)
+    assert model.seen < 3 * len(text)
+    mixed = ("字" * 9_000 + " ab ") * 5
+    assert token_counts.count_long(model, mixed, chunk=1 << 12) == len(mixed)
