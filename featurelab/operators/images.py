@@ -10,147 +10,55 @@ is 602 KB) make small Arrow batches advisable; see ``small_arrow_batches``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelab.session import scratch_path
+
 # Per-channel means (blue, green, red) of the pretrained network's input.
 BGR_MEANS = (103.939, 116.779, 123.68)
 # Luminance weights of red, green and blue.
 LUMA_RGB = (0.299, 0.587, 0.114)
 
-DECODED = T.StructType([
-    T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
-    T.StructField("channels", T.IntegerType()), T.StructField("pixels", T.BinaryType()),
-    T.StructField("error", T.StringType()),
-])
-
 
 def small_arrow_batches(spark: SparkSession, rows: int = 64) -> None:
     """Cap Arrow batches so a batch of large images fits in a Python worker."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
-def decode_image(content: Column) -> Column:
-    """Decode image files to a struct (height, width, channels, pixels, error).
+def decode_images(files: DataFrame, key: str = "path", content: str = "content") -> DataFrame:
+    """Decode a table of image files to ``key, height, width, channels, pixels, error``.
 
-    All PNG forms are read: every colour type, bit depth and row filter,
-    with or without interlacing.  Other formats, such as JPEG, need Pillow on
-    the executors.  Samples are scaled to 8 bits, colour is returned in BGR
-    order, palettes count as colour and alpha is dropped.  Undecodable input
-    gives null pixels and an ``error`` text.
+    Tasks write each file to the shared folder, where Spark's image source
+    decodes all formats that it knows, PNG and JPEG among them, on the
+    executors.  Colour comes in blue, green, red order; alpha is dropped.  A
+    file that does not decode has null pixels and an ``error``; so has a gray
+    PNG file whose samples are not of 8 bits, which the source would misread.
+    ``key`` must be unique.
     """
-
-    def decode_all(series):
-        import io
-        import struct
-        import zlib
-
-        import numpy as np
-        import pandas as pd
-
-        # Adam7 interlacing: first column, first row, column step and row step of each pass.
-        passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
-        samples = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-        depths = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
-
-        def unfilter(rows, unit):
-            """Undo the row filters; ``unit`` is the number of bytes between a byte and its left neighbour."""
-            kinds, data = rows[:, 0], rows[:, 1:].reshape(len(rows), -1, unit).astype(np.int32)
-            height, width = data.shape[:2]
-            if kinds.max() > 4:
-                raise ValueError("bad row filter")
-            out = np.zeros((height + 1, width + 1, unit), np.int32)  # zeros above and to the left
-            if kinds.max() <= 2:
-                for y in range(height):
-                    row = np.cumsum(data[y], axis=0) if kinds[y] == 1 else data[y] + (out[y, 1:] if kinds[y] else 0)
-                    out[y + 1, 1:] = row & 255
-                return out[1:, 1:].reshape(height, -1).astype(np.uint8)
-            # A byte depends on its left and upper neighbours, so each diagonal is computed at once.
-            for d in range(height + width - 1):
-                y = np.arange(max(0, d - width + 1), min(height, d + 1))
-                x = d - y
-                left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
-                to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-                nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
-                guess = np.choose(kinds[y][:, None], [np.zeros_like(left), left, up, (left + up) >> 1, nearest])
-                out[y + 1, x + 1] = (data[y, x] + guess) & 255
-            return out[1:, 1:].reshape(height, -1).astype(np.uint8)
-
-        def read_samples(raw, at, height, width, per_pixel, depth):
-            """Samples of one (sub)image that starts at ``at``, and where the next one starts."""
-            stride = (width * per_pixel * depth + 7) // 8
-            end = at + height * (stride + 1)
-            if len(raw) < end:
-                raise ValueError("truncated image data")
-            lines = unfilter(raw[at:end].reshape(height, stride + 1), max(1, per_pixel * depth // 8))
-            if depth == 16:
-                values = lines.view(">u2")
-            elif depth == 8:
-                values = lines
-            else:
-                bits = np.unpackbits(lines, axis=1).reshape(height, -1, depth)
-                values = bits @ (1 << np.arange(depth)[::-1])
-            return values[:, :width * per_pixel].reshape(height, width, per_pixel), end
-
-        def decode_png(data):
-            pos, idat, header, palette, ended = 8, [], None, None, False
-            while pos + 8 <= len(data):
-                length, kind = struct.unpack(">I4s", data[pos:pos + 8])
-                chunk = data[pos + 8:pos + 8 + length]
-                if len(chunk) < length:
-                    raise ValueError("truncated chunk")
-                pos += 12 + length
-                if kind == b"IHDR":
-                    header = struct.unpack(">IIBBBBB", chunk)
-                elif kind == b"PLTE":
-                    palette = np.frombuffer(chunk, np.uint8).reshape(-1, 3)
-                elif kind == b"IDAT":
-                    idat.append(chunk)
-                elif kind == b"IEND":
-                    ended = True
-                    break
-            if header is None or not idat or not ended:
-                raise ValueError("truncated file")
-            width, height, depth, color, _, _, interlaced = header
-            if depth not in depths.get(color, ()) or not width or not height or (color == 3 and palette is None):
-                raise ValueError("invalid PNG header")
-            raw = np.frombuffer(zlib.decompress(b"".join(idat)), np.uint8)
-            img, at = np.zeros((height, width, samples[color]), np.int32), 0
-            for x, y, dx, dy in passes if interlaced else [(0, 0, 1, 1)]:
-                part = img[y::dy, x::dx]
-                if part.size:
-                    part[:], at = read_samples(raw, at, *part.shape, depth)
-            if color == 3:
-                return palette[img[:, :, 0]]
-            img = img[:, :, :3] if color in (2, 6) else img[:, :, :1]
-            top = (1 << depth) - 1
-            return img if depth == 8 else (img * 255 + top // 2) // top
-
-        def decode(data):
-            if data is None or len(data) == 0:
-                raise ValueError("empty file")
-            data = bytes(data)
-            if data[:8] == b"\x89PNG\r\n\x1a\n":
-                img = decode_png(data)
-            else:
-                try:
-                    from PIL import Image
-                except ImportError:
-                    raise ValueError("not a PNG file, and other formats need Pillow") from None
-                opened = Image.open(io.BytesIO(data))
-                img = np.atleast_3d(np.asarray(opened.convert("L" if opened.mode in ("1", "L", "LA") else "RGB")))
-            return *img.shape, np.ascontiguousarray(img[:, :, ::-1], np.uint8).tobytes()
-
-        rows = []
-        for data in series:
-            try:
-                rows.append((*decode(data), None))
-            except Exception as e:
-                rows.append((None, None, None, None, f"{type(e).__name__}: {e}"))
-        return pd.DataFrame(rows, columns=["height", "width", "channels", "pixels", "error"])
-
-    return F.pandas_udf(decode_all, DECODED)(content)
+    spark = files.sparkSession
+    folder = scratch_path(spark, "image_files")
+    head = F.hex(F.substring(content, 1, 26))  # a PNG file's sample size and colour type are its bytes 25 and 26
+    gray = F.substring(head, 51, 2).isin("00", "04") & head.startswith("89504E470D0A1A0A")
+    unread = F.when(F.coalesce(F.octet_length(content), F.lit(0)) == 0, "empty file").when(
+        gray & (F.substring(head, 49, 2) != "08"), "gray samples are not of 8 bits")
+    listed = files.select(key, content, F.sha2(F.col(key).cast("string"), 256).alias("file"), unread.alias("error"))
+    # The text source writes the bytes as they are and a line end, which lies after the image.
+    listed.where("error IS NULL").select(F.concat(F.lit("f"), "file").alias("file"), F.col(content).cast("string")).write.partitionBy("file").text(folder)
+
+    @F.pandas_udf("binary")
+    def without_alpha(pixels: pd.Series) -> pd.Series:
+        return pixels.map(lambda p: np.frombuffer(p, np.uint8).reshape(-1, 4)[:, :3].tobytes())
+
+    images = spark.read.format("image").option("dropInvalid", "true").option("ignoreCorruptFiles", "true").load(folder).select("image.*")
+    images = images.select(F.regexp_extract("origin", "/file=f([0-9a-f]{64})/", 1).alias("file"), "height", "width", "nChannels", "data")
+    opaque = images.where("nChannels < 4").unionByName(images.where("nChannels = 4").withColumns({"data": without_alpha("data"), "nChannels": F.lit(3)}))
+    found = listed.drop(content).join(opaque, "file", "left")
+    return found.select(key, "height", "width", F.col("nChannels").alias("channels"), F.col("data").alias("pixels"),
+                        F.coalesce("error", F.when(F.col("data").isNull(), "does not decode as an image")).alias("error"))
 
 
 def _pixel_udf(kind: str, out_type: T.DataType, params: dict):

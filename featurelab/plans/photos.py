@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelab.operators.images import (centered_values, decode_image, grayscale_pixels, network_tensor, one_hot,
+from featurelab.operators.images import (centered_values, decode_images, grayscale_pixels, network_tensor, one_hot,
                                          planar_pixels, resize_pixels, salted_pixels, scaled_values,
                                          small_arrow_batches)
 from featurelab.operators.ordering import contiguous_fold, hash_position
@@ -39,6 +39,14 @@ TENSORS_PER_PARTITION = 200  # about 240 MB of 64-bit values
 PHOTO_COLUMNS = ["path", "img", "split", "class_index", "subject", "height", "width", "channels", "pixels"]
 
 
+def labelled_images(files: DataFrame) -> DataFrame:
+    """Decode a binary-file listing and label each file by its folder; the result is stored."""
+    cls = F.regexp_extract("path", TRAIN_CLASS, 1)
+    return stored(decode_images(files).select(
+        "*", F.substring_index("path", "/", -1).alias("img"), F.when(cls != "", "train").otherwise("test").alias("split"),
+        F.when(cls != "", cls.cast("int")).alias("class_index")), "photo_decoded")
+
+
 def ingest_photos(spark: SparkSession, root: str, out: str | None = None) -> tuple[str, str]:
     """Decode, label and store the photo table; quarantine unusable files.
 
@@ -47,14 +55,7 @@ def ingest_photos(spark: SparkSession, root: str, out: str | None = None) -> tup
     message; training files without a manifest line with 'no manifest line'.
     """
     out = out or scratch_path(spark, "photo_ingest")
-    photos = read_table(spark, root, "photos")
-    cls = F.regexp_extract("path", TRAIN_CLASS, 1)
-    decoded = photos.select(
-        "path", F.substring_index("path", "/", -1).alias("img"),
-        F.when(cls != "", "train").otherwise("test").alias("split"),
-        F.when(cls != "", cls.cast("int")).alias("class_index"),
-        decode_image(F.col("content")).alias("_d"))
-    decoded = stored(decoded.select("*", "_d.*").drop("_d"), "photo_decoded")
+    decoded = labelled_images(read_table(spark, root, "photos"))
     manifest = (read_table(spark, root, "photo_subjects").groupBy("img")
                 .agg(F.max_by("subject", "line_no").alias("subject")))
     labelled = decoded.join(manifest, "img", "left")
@@ -68,6 +69,18 @@ def ingest_photos(spark: SparkSession, root: str, out: str | None = None) -> tup
     return f"{out}/photos", f"{out}/quarantine"
 
 
+def photo_jpeg_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode and store the photos that come as JPEG files, labelled by their folder.
+
+    Files that do not decode are stored with their reason under ``quarantine``.
+    """
+    out = out or scratch_path(spark, "photo_jpeg_load")
+    decoded = labelled_images(read_table(spark, root, "photo_jpegs"))
+    decoded.where("pixels IS NULL").select("path", F.col("error").alias("reason")).write.parquet(f"{out}/quarantine")
+    decoded.where("pixels IS NOT NULL").select(*[c for c in PHOTO_COLUMNS if c != "subject"]).write.parquet(f"{out}/photos")
+    return spark.read.parquet(f"{out}/photos")
+
+
 def photo_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(ingest_photos(spark, root)[0])
 

@@ -62,6 +62,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("path", T.StringType()), ("modification_time", T.TimestampNTZType()),
         ("length", T.LongType()), ("content", T.BinaryType()),
     ]),
+    "photo_jpegs": _struct([
+        ("path", T.StringType()), ("modification_time", T.TimestampNTZType()),
+        ("length", T.LongType()), ("content", T.BinaryType()),
+    ]),
     "photo_subjects": _struct([
         ("line_no", T.LongType()), ("subject", T.StringType()), ("classname", T.StringType()),
         ("img", T.StringType()),
@@ -96,7 +100,7 @@ def read_table(spark: SparkSession, root: str, name: str, with_order: bool = Fal
     """
     schema = SCHEMAS[name]
     path = path or table_path(root, name)
-    if name == "photos":
+    if name in ("photos", "photo_jpegs"):
         df = spark.read.parquet(path)
         df = df.select(
             F.col("path"), F.col("modification_time").cast(T.TimestampNTZType()).alias("modification_time"),

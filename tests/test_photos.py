@@ -1,4 +1,4 @@
-"""Photo jobs: the image decoder against Spark's image data source and Java's PNG writer, the pixel
+"""Photo jobs: the image decoder against images that the tests and Java write, the pixel
 transforms against direct NumPy formulas, and the fold laws."""
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _png(img: np.ndarray, filters: list[int]) -> bytes:
 
 def _decode(spark, blobs):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "i int, content binary")
-    return {r.i: r for r in df.select("i", images.decode_image(F.col("content")).alias("d")).select("i", "d.*").collect()}
+    return {r.i: r for r in images.decode_images(df, "i").collect()}
 
 
 def test_decoder_handles_every_filter(spark):
@@ -69,22 +69,40 @@ def test_decoder_handles_every_filter(spark):
     assert got[2].pixels is None and got[3].pixels is None and got[3].error
 
 
-def test_decoder_matches_spark_image_source(spark, sf001, tmp_path):
-    rows = spark.read.parquet(os.path.join(sf001, "photos.parquet")).select("path", "content").collect()
-    for i, r in enumerate(rows):
-        (tmp_path / f"p{i:04d}.png").write_bytes(r.content)
-    ref = {os.path.basename(r.origin): r for r in spark.read.format("image").load(str(tmp_path)).select("image.*").collect()}
-    ours = _decode(spark, [r.content for r in rows])
-    checked = 0
-    for i in range(len(rows)):
-        mine, theirs = ours[i], ref.get(f"p{i:04d}.png")
-        if theirs is None or theirs.height < 0:
-            assert mine.pixels is None
-            continue
-        assert (mine.height, mine.width, mine.channels) == (theirs.height, theirs.width, theirs.nChannels)
-        assert mine.pixels == bytes(theirs.data)
-        checked += 1
-    assert checked > 0
+def test_jpeg_files_decode_near_the_written_picture(spark):
+    """Java writes smooth colour and gray pictures at full quality."""
+    jvm, (height, width) = spark.sparkContext._jvm, (19, 27)
+    blobs, wanted = [], []
+    for kind, channels in (("TYPE_INT_RGB", 3), ("TYPE_BYTE_GRAY", 1)):
+        picture = jvm.java.awt.image.BufferedImage(width, height, getattr(jvm.java.awt.image.BufferedImage, kind))
+        want = np.zeros((height, width, channels), np.uint8)
+        for y in range(height):
+            for x in range(width):
+                want[y, x] = [100 + 2 * x + 3 * y] * channels
+                if channels == 1:
+                    picture.getRaster().setSample(x, y, 0, int(want[y, x, 0]))
+                else:
+                    picture.setRGB(x, y, int(want[y, x, 0]) * 0x10101)
+        target = jvm.java.io.ByteArrayOutputStream()
+        assert jvm.javax.imageio.ImageIO.write(picture, "jpg", target)
+        blobs.append(bytes(target.toByteArray()))
+        wanted.append(want)
+    got = _decode(spark, [*blobs, blobs[0][:30], b"no image", None])
+    for i, want in enumerate(wanted):
+        assert (got[i].height, got[i].width, got[i].channels, got[i].error) == (*want.shape, None)
+        assert np.abs(np.frombuffer(got[i].pixels, np.uint8).astype(int) - want.reshape(-1)).max() <= 6
+    assert all(got[i].pixels is None and got[i].error for i in (2, 3, 4))
+
+
+def test_jpeg_load_keeps_or_quarantines_every_file(spark, sf001, tmp_path):
+    given = spark.read.parquet(os.path.join(sf001, "photo_jpegs.parquet")).select("path", F.length("content").alias("n")).collect()
+    rows = ph.photo_jpeg_load(spark, sf001, str(tmp_path)).collect()
+    lost = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted(r.path for r in rows + lost) == sorted(r.path for r in given) and len(rows) > len(lost)
+    assert {r.path for r in given if not r.n} <= {r.path for r in lost if r.reason == "empty file"}
+    for r in rows:
+        assert len(r.pixels) == r.height * r.width * r.channels and r.img == r.path.split("/")[-1]
+        assert (r.split, r.class_index) == (("train", int(r.path.split("/")[-2][1:])) if "/train/" in r.path else ("test", None))
 
 
 @pytest.mark.parametrize("interlaced", [False, True])
@@ -120,7 +138,9 @@ def test_decoder_reads_every_png_form(spark, interlaced):
         assert blobs[-1][28] == interlaced
         wanted.append(want)
     got = _decode(spark, blobs)
-    for i, want in enumerate(wanted):
+    for i in (4, 5):  # gray samples of 16 bits and of one bit are turned away, not misread
+        assert got[i].pixels is None and "8 bits" in got[i].error
+    for i, want in enumerate(wanted[:4]):
         assert got[i].error is None and (got[i].height, got[i].width) == (height, width)
         pixels = np.frombuffer(got[i].pixels, np.uint8).reshape(height, width, got[i].channels)
         assert (pixels == want).all(), i
