@@ -29,11 +29,12 @@ from featurelab.functions.taxonomy import (COUNT_BUCKETS, HOUR_BUCKETS, RULES, V
 from featurelab.operators.encoding import ordinal_codes
 from featurelab.operators.ordering import first_by_order
 from featurelab.operators.quantiles import histogram_quantiles, level_suffix
-from featurelab.session import scratch_path, stored
+from featurelab.session import scratch_path, shared_store, stored
 from featurelab.sources.files import text_scan
-from featurelab.sources.io import single_file_export
+from featurelab.sources.io import materialize, single_file_export, source_fingerprint
 from featurelab.sources.tables import SCHEMAS, read_table, table_path
 
+EVENT_LOG_TABLES = ("device_events", "app_events", "app_labels", "label_categories", "phone_models")
 QUARTILES = (0.25, 0.5, 0.75)
 AGE_GROUPS = ("F23-", "F24-26", "F27-28", "F29-32", "F33-42", "F43+",
               "M22-", "M23-26", "M27-28", "M29-31", "M32-38", "M39+")
@@ -90,16 +91,19 @@ def app_categories(spark: SparkSession, root: str) -> DataFrame:
     return app_label_categories(spark, root).groupBy("app_id").agg(F.max("category").alias("category"))
 
 
+def collapse_apps(app_events: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per (event, app) with its largest activity flag and the category that ``categories`` gives the app."""
+    pairs = app_events.groupBy("event_id", "app_id").agg(F.max("is_active").alias("is_active"))
+    return pairs.join(categories, "app_id", "left").select("event_id", "app_id", "is_active", "category")
+
+
 def event_app_collapse(spark: SparkSession, root: str) -> DataFrame:
     """One row per (event, app): max activity flag and max category, independently.
 
     Equal to collapsing the app-label fan-out, but aggregates each side first:
     activity per (event, app) and category per app, then one join.
     """
-    pairs = (read_table(spark, root, "app_events").groupBy("event_id", "app_id")
-             .agg(F.max("is_active").alias("is_active")))
-    return pairs.join(app_categories(spark, root), "app_id", "left").select(
-        "event_id", "app_id", "is_active", "category")
+    return collapse_apps(read_table(spark, root, "app_events"), app_categories(spark, root))
 
 
 def active_label_range_flag(spark: SparkSession, root: str) -> DataFrame:
@@ -139,21 +143,31 @@ def distinct_events_by_activity(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- wide table
 
-def build_wide_events(spark: SparkSession, root: str) -> DataFrame:
-    """The wide event table as a lazy plan (see ``wide_event_table``)."""
-    events = read_table(spark, root, "device_events")
-    apps = event_app_collapse(spark, root)
-    phones = read_table(spark, root, "phone_models")
+def join_wide_events(events: DataFrame, apps: DataFrame, phones: DataFrame) -> DataFrame:
+    """Events with their collapsed apps and the phone rows of their device."""
     return (events.join(apps, "event_id", "left").join(phones, "device_id", "left")
             .select("event_id", "device_id", "ts", "longitude", "latitude", "app_id", "is_active",
                     "category", "phone_brand", "device_model"))
 
 
-def store_wide_events(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Build, store as Parquet and reload the wide event table."""
-    path = path or scratch_path(spark, "wide_event_table")
-    build_wide_events(spark, root).write.parquet(path)
-    return spark.read.parquet(path)
+def build_wide_events(spark: SparkSession, root: str) -> DataFrame:
+    """The wide event table as a lazy plan (see ``wide_event_table``)."""
+    return join_wide_events(read_table(spark, root, "device_events"), event_app_collapse(spark, root), read_table(spark, root, "phone_models"))
+
+
+def source_key(spark: SparkSession, root: str) -> dict:
+    """What a stored result of the event log depends on: the source files as they are now, and the category rules."""
+    files = source_fingerprint(spark, [table_path(root, name) for name in EVENT_LOG_TABLES])
+    return {"source": root, "files": files, "rules": [repr(r) for r in RULES]}
+
+
+def store_wide_events(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored wide event table of the current source files, built if no earlier job or session has done so.
+
+    It isn't bucketed by device: a bucket would bring all events of a very
+    active device into one task, which partial aggregates avoid.
+    """
+    return materialize(spark, lambda: build_wide_events(spark, root), store_root or shared_store(spark, "wide_events"), source_key(spark, root))
 
 
 def wide_event_table(spark: SparkSession, root: str) -> DataFrame:
@@ -352,15 +366,12 @@ def feature_cache_restart(spark: SparkSession, root: str, store_root: str | None
                           levels: Sequence[float] = QUARTILES, refresh: bool = False) -> DataFrame:
     """Device features built once per parameter set and reused on rerun.
 
-    The store is keyed by the source location and every feature parameter;
+    The store is keyed by the source files and every feature parameter;
     see ``featurelab.sources.io.materialize`` for the completion protocol.
     """
-    from featurelab.session import checkpoint_root
-    from featurelab.sources.io import materialize
-
-    store_root = store_root or f"{checkpoint_root(spark)}/featurelab/feature_cache"
-    params = {"source": root, "count_buckets": list(count_buckets), "hour_buckets": list(hour_buckets),
-              "levels": list(levels), "rules": [repr(r) for r in RULES]}
+    store_root = store_root or shared_store(spark, "device_features")
+    params = source_key(spark, root) | {"count_buckets": list(count_buckets), "hour_buckets": list(hour_buckets),
+              "levels": list(levels)}
 
     def build() -> DataFrame:
         wide = store_wide_events(spark, root)
@@ -369,6 +380,22 @@ def feature_cache_restart(spark: SparkSession, root: str, store_root: str | None
     return materialize(spark, build, store_root, params, refresh)
 
 
+def age_group_category_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How many devices of each age group use each app category, and how that compares with all devices.
+
+    Only labelled devices with events count.  Both totals come from one
+    aggregate of a row per group, so nothing but those few rows is compared.
+    """
+    names = [bucket_column_name(b) for b in COUNT_BUCKETS]
+    devices = read_table(spark, root, "device_demographics").select("device_id", "age_group").join(
+        category_pivot_block(wide_event_table(spark, root)), "device_id")
+    groups = devices.groupBy("age_group").agg(F.count(F.lit(1)).alias("n_devices"), *[F.count_if(F.col(n) > 0).alias(n) for n in names])
+    usage = groups.unpivot(["age_group", "n_devices"], names, "category", "n_users")
+    share, everyone = F.col("n_users") / F.col("n_devices"), Window.partitionBy("category")
+    overall = F.sum("n_users").over(everyone) / F.sum("n_devices").over(everyone)
+    return usage.select("age_group", "category", "n_devices", "n_users", share.alias("share"), F.when(overall > 0, share / overall).alias("lift"))
+
+
 # ---------------------------------------------------------------- event-level features
 
 def device_event_count_per_row(spark: SparkSession, root: str) -> DataFrame:
@@ -464,9 +491,6 @@ def training_table_build(spark: SparkSession, root: str, export_path: str | None
 
 # ---------------------------------------------------------------- ingest and integrity
 
-EVENT_LOG_TABLES = ("device_events", "app_events", "app_labels", "label_categories", "phone_models")
-
-
 def _profile_table(name: str, df: DataFrame) -> DataFrame:
     first = df.columns[0]
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))

@@ -163,6 +163,15 @@ LEFT JOIN ({_ALL_Q}) aq ON p.device_id = aq.device_id
 DEVICE_FEATURE_EXPORT_SQL = _FEATURES
 FEATURE_CACHE_RESTART_SQL = _FEATURES
 
+AGE_GROUP_CATEGORY_USAGE_SQL = f"""
+WITH devices AS (SELECT d.age_group, f.* FROM device_demographics d JOIN ({_FEATURES}) f ON d.device_id = f.device_id),
+     uses AS (""" + " UNION ALL ".join(f"SELECT age_group, '{b.lower()}' AS category, coalesce({b.lower()}, 0) > 0 AS used FROM devices" for b in COUNT_BUCKETS) + """),
+     overall AS (SELECT category, avg(CAST(used AS INTEGER)) AS share FROM uses GROUP BY category)
+SELECT u.age_group, u.category, count(*) AS n_devices, count(*) FILTER (WHERE used) AS n_users, avg(CAST(used AS INTEGER)) AS share,
+       CASE WHEN any_value(o.share) > 0 THEN avg(CAST(used AS INTEGER)) / any_value(o.share) END AS lift
+FROM uses u JOIN overall o ON u.category = o.category GROUP BY u.age_group, u.category
+"""
+
 DEVICE_EVENT_COUNT_PER_ROW_SQL = """
 SELECT event_id, device_id, ts, count(*) OVER (PARTITION BY device_id) AS device_event_count FROM device_events
 """

@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from featurelab.operators.encoding import exact_quantiles, ordinal_codes, unpivot_values
 from featurelab.operators.ordering import last_by_order, smallest_by_hash, stored_index
-from featurelab.session import scratch_path, stored
-from featurelab.sources.io import single_file_export
-from featurelab.sources.tables import PANEL_ATTRIBUTES, PRODUCT_COLUMNS, SCHEMAS, read_table
+from featurelab.session import scratch_path, shared_store, stored
+from featurelab.sources.io import materialize, single_file_export, source_fingerprint
+from featurelab.sources.tables import PANEL_ATTRIBUTES, PRODUCT_COLUMNS, SCHEMAS, read_table, table_path
 
 INT_COLUMNS = ("age", "ind_nuevo", "antiguedad", "indrel", "tipodom", "cod_prov", "ind_actividad_cliente")
 DOUBLE_COLUMNS = ("renta",)
@@ -99,9 +99,18 @@ def panel_ingest(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def panel_snapshot_month(spark: SparkSession, root: str, date: str = "2026-05-28",
                          stored: str | None = None) -> DataFrame:
-    """One snapshot month of the stored panel; only that date's partition is read."""
-    path = stored or store_typed_panel(spark, root)
-    return read_typed_panel(spark, path).where(F.col("fecha_dato") == F.lit(date).cast("date"))
+    """One snapshot month of the stored panel; only that date's partition is read.
+
+    Without ``stored``, the typed panel of the current source file is used,
+    which the first job to need it stores for all later ones.
+    """
+    if stored:
+        panel = read_typed_panel(spark, stored)
+    else:
+        files = source_fingerprint(spark, [table_path(root, "bank_panel")])
+        panel = materialize(spark, lambda: typed_panel(spark, root), shared_store(spark, "panel"), {"source": root, "files": files},
+                            partition_by=["fecha_dato"]).select(*typed_schema().fieldNames())
+    return panel.where(F.col("fecha_dato") == F.lit(date).cast("date"))
 
 
 # ---------------------------------------------------------------- profiling

@@ -15,9 +15,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurelab.plans.panel import type_panel_columns, typed_schema
-from featurelab.sources.io import matching_paths
+from featurelab.sources.files import text_scan
+from featurelab.sources.io import first_line, matching_paths
+from featurelab.sources.tables import SCHEMAS
 
 _LOAD = re.compile(r"fecha_dato=([0-9-]+)/load=([0-9]+)")
 
@@ -54,6 +57,32 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", store).parquet(*paths).select(*schema.fieldNames())
 
 
+def read_panel_text(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """Typed panel rows of comma-separated files, each field found by the header of its own file.
+
+    Files may order their columns in any way and lack some, which are then
+    null.  Files with the same header are read together.
+    """
+    schema, by_header = {f.name: f for f in SCHEMAS["bank_panel"].fields}, {}
+    for path in files:
+        header = tuple(name.strip(' "') for name in first_line(spark, path).split(","))
+        by_header.setdefault(header, []).append(path)
+    found = spark.createDataFrame([], typed_schema())
+    for header, paths in sorted(by_header.items()):
+        rows = text_scan(spark, paths, T.StructType([schema.get(name, T.StructField(name, T.StringType())) for name in header]), keep_blank=True)
+        given = [F.col(name) if name in header else F.lit(None).cast(f.dataType).alias(name) for name, f in schema.items()]
+        found = found.unionByName(type_panel_columns(rows.select(*given)))
+    return found
+
+
+def load_panel_text(spark: SparkSession, train_files: Iterable[str], test_files: Iterable[str], out: str) -> DataFrame:
+    """Store the panel and its test snapshot from text files, partitioned by date, with their ``source``; return them read back."""
+    parts = [read_panel_text(spark, files).withColumn("source", F.lit(source)) for source, files in (("train", train_files), ("test", test_files))]
+    parts[0].unionByName(parts[1]).write.partitionBy("source", "fecha_dato").parquet(out)
+    schema = T.StructType([T.StructField("source", T.StringType()), *typed_schema().fields])
+    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
+
+
 def load_deliveries(spark: SparkSession, deliveries: Iterable[tuple[str, DataFrame]], store: str) -> DataFrame:
     """Load (month, raw rows) deliveries in the order they arrive and return the store's rows."""
     for month, delivery in deliveries:

@@ -24,9 +24,9 @@ from featurelab.operators.images import (centered_values, decode_images, graysca
                                          planar_pixels, resize_pixels, salted_pixels, scaled_values,
                                          small_arrow_batches)
 from featurelab.operators.ordering import contiguous_fold, hash_position
-from featurelab.session import scratch_path, stored
-from featurelab.sources.io import read_text_file, single_file_export, write_text_file
-from featurelab.sources.tables import read_table
+from featurelab.session import scratch_path, shared_store, stored
+from featurelab.sources.io import materialize, read_text_file, single_file_export, source_fingerprint, write_text_file
+from featurelab.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -82,12 +82,14 @@ def photo_jpeg_load(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def photo_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(ingest_photos(spark, root)[0])
+    """The stored photo table of the current source files, built if no earlier job or session has done so."""
+    files = source_fingerprint(spark, [table_path(root, name) for name in ("photos", "photo_subjects")])
+    return materialize(spark, lambda: photo_ingest(spark, root), shared_store(spark, "photos"), {"source": root, "files": files})
 
 
 def photo_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Decoded, labelled photos; unusable files are stored in a quarantine table."""
-    return photo_table(spark, root)
+    return spark.read.parquet(ingest_photos(spark, root)[0])
 
 
 def photo_resize(spark: SparkSession, root: str, side: int = SIDE) -> DataFrame:

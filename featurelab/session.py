@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def shared_store(spark: SparkSession, name: str) -> str:
+    """A folder for results that later sessions reuse: under the folder set in ``spark.checkpoint.dir`` itself.
+
+    Spark makes a new folder inside it for every session, which
+    ``checkpoint_root`` returns; stores must not go there.
+    """
+    root = checkpoint_root(spark)
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(root.rstrip("/")), "featurelab-stores", name)
+
+
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), "featurelab", job, uuid.uuid4().hex)

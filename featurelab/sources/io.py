@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +25,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, or empty text if it has none."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return line or ""
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Existing paths that fit a glob pattern."""
     fs, p = _fs(spark, pattern)
     return [s.getPath().toString() for s in fs.globStatus(p) or []]
 
 
+def source_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """Digest of names, sizes and modification times of all files at or under ``paths``; it reads no data."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(found)).encode("utf-8")).hexdigest()
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: to a fresh name, then renamed over ``path``."""
     fs, target = _fs(spark, path)
@@ -93,8 +115,17 @@ def completed(spark: SparkSession, store_root: str, params: dict) -> str | None:
     return path if path and path_exists(spark, f"{path}/_SUCCESS") else None
 
 
+def all_completed(spark: SparkSession, store_root: str) -> list[str]:
+    """Locations of all finished results under ``store_root``, whatever their parameters."""
+    markers = f"{store_root.rstrip('/')}/*/COMPLETE"
+    if not matching_paths(spark, markers):
+        return []
+    found = spark.read.text(markers).select("value", "_metadata.file_path").collect()
+    return sorted(f"{r['file_path'].rsplit('/', 1)[0]}/{json.loads(r['value'])['attempt']}" for r in found)
+
+
 def materialize(spark: SparkSession, build: Callable[[], DataFrame], store_root: str, params: dict,
-                refresh: bool = False) -> DataFrame:
+                refresh: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
     """Return the stored result for ``params``, building it only when needed.
 
     Layout: ``<store_root>/<key>/attempt-<id>/`` holds a Parquet dataset and
@@ -108,6 +139,6 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], store_root:
         if done:
             return spark.read.parquet(done)
     base, attempt = _store_folder(store_root, params), f"attempt-{uuid.uuid4().hex}"
-    build().write.parquet(f"{base}/{attempt}")
+    build().write.partitionBy(*partition_by).parquet(f"{base}/{attempt}")
     write_text_file(spark, f"{base}/COMPLETE", json.dumps({"attempt": attempt, "params": params}, default=str))
     return spark.read.parquet(f"{base}/{attempt}")

@@ -16,7 +16,7 @@ CASES = [
     "device_category_hour_quartiles_long", "device_feature_export", "feature_cache_restart",
     "device_event_count_per_row", "event_category_totals", "first_event_features", "phone_first_row",
     "phone_ordinal_codes", "training_table_build", "event_log_ingest", "event_log_integrity", "event_mercator",
-    "event_map_density",
+    "event_map_density", "age_group_category_usage",
 ]
 
 
