@@ -32,7 +32,7 @@ LONGEST, LEAST, BEST = 4, 30, 2000
 SCALE, COVERED = 2_000_000, 80
 BITMAP_BITS = 27
 SALTS = 64
-PASSAGE = 1 << 23
+PASSAGE = 1 << 22
 SEPARATOR = re.compile(r"[.,;:!?\n\x0b\x0c\r]")
 # 0: part of a word, 1: between words, 2: between pieces of text that no phrase crosses.
 KIND = np.zeros(256, np.uint8)

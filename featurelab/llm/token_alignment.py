@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm.tables import read_text_table
-from featurelab.llm.word_tokens import WordEncoder, joined_bytes, load_tokenizer, passages, string_array, word_starts
+from featurelab.llm.word_tokens import WordEncoder, joined_bytes, load_tokenizer, part_starts, passages, string_array, word_starts
 from featurelab.session import stored
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -98,11 +98,10 @@ class Aligner:
         """
         data, offsets = joined_bytes(texts)
         starts = word_starts(data, offsets)
-        words = string_array(data, starts)
-        at = np.searchsorted(starts, offsets)
-        sides = []
-        for encoder, entries in ((self.a, self.a_bytes), (self.b, self.b_bytes)):
-            ids, counts = encoder(words)
+        at, sides = np.searchsorted(starts, offsets), []
+        for encoder, entries, cuts in ((self.a, self.a_bytes, part_starts(data, starts)), (self.b, self.b_bytes, starts)):
+            ids, counts = encoder(string_array(data, cuts))
+            counts = np.add.reduceat(counts, np.searchsorted(cuts, starts[:-1]))
             spelt = entries.take(pa.array(ids))
             bounds = np.concatenate([[0], np.cumsum(counts)])[at]
             byte_at = np.frombuffer(spelt.buffers()[1], np.int64)[:len(ids) + 1] if len(ids) else np.zeros(1, np.int64)

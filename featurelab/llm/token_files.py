@@ -26,16 +26,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.llm.tables import read_text_table, small_enough
-from featurelab.llm.word_tokens import WordEncoder, joined_bytes, load_tokenizer, passages, string_array, word_starts
+from featurelab.llm.word_tokens import WordEncoder, joined_bytes, load_tokenizer, part_starts, passages, string_array, word_starts
 from featurelab.session import scratch_path, stored
 
 MODEL_FILE = "word_bpe_49k.json"
 END_ID = 1
-BLOCK = 1 << 20
+BLOCK, PASSAGE = 1 << 20, 1 << 22
 SIZES = np.array([[(control >> (2 * i) & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of non-negative ranks below 2^32."""
     ranks = ranks.astype("<u4")
@@ -58,38 +62,72 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str) -> tuple[WordEncoder, list[str]]:
+    """The encoder of words and the strings that the tokenizer takes for special tokens."""
     tokenizer = load_tokenizer(path)
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
-
-
-def encode_texts(texts: pa.Array, path: str, end_id: int = END_ID) -> list[bytes]:
-    """Little-endian 32-bit ids of every text, with ``end_id`` after the last."""
-    encoder, found = _encoder(path), [[] for _ in range(len(texts))]
-    for rows, held in passages(texts):
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    closes = np.array([(tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(tokenizer.get_vocab_size())])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        """Words of letters are encoded many at once; each ends with the one token that closes it."""
+        found: list = [None] * len(words)
+        letters = [i for i, w in enumerate(words) if w.strip().isalpha()]
+        groups = [letters[at:at + 64] for at in range(0, len(letters), 64)]
+        for group, e in zip(groups, tokenizer.encode_batch([" ".join([words[i] for i in g]) for g in groups], add_special_tokens=False)):
+            ids = e.ids
+            ends = (np.flatnonzero(closes[ids]) + 1).tolist()
+            if len(ends) == len(group):  # otherwise a word falls into several parts
+                for i, begin, end in zip(group, [0, *ends], ends):
+                    found[i] = ids[begin:end]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(rest, tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
+            found[i] = e.ids
+        return found
+
+    return WordEncoder(encode, keep=1 << 20), special
+
+
+def encode_texts(texts: pa.Array, path: str, end_id: int = END_ID, kind: str = "<u4") -> list[bytes]:
+    """Ids of every text as numbers of ``kind``, with ``end_id`` after the last."""
+    (encoder, special), found = _encoder(path), [[] for _ in range(len(texts))]
+    for rows, held in passages(texts, size=PASSAGE):
         data, offsets = joined_bytes(held)
         starts = word_starts(data, offsets, b" \n\r\t")
+        if not any(mark in text for mark in special for text in held):
+            # The vocabulary is in lower case and its tokens hold either letters, digits or marks.
+            data, starts = LOWER[data], part_starts(data, starts)
         ids, counts = encoder(string_array(data, starts))
-        bounds = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
+        bounds, ids = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)], ids.astype(kind)
         for row, low, high in zip(rows, bounds, bounds[1:]):
-            found[row].append(ids[low:high].astype("<u4").tobytes())
-    return [b"".join([*parts, end_id.to_bytes(4, "little")]) for parts in found]
+            found[row].append(ids[low:high].tobytes())
+    end = np.array([end_id], kind).tobytes()
+    return [b"".join([*parts, end]) for parts in found]
+
 
+def _id_counts(vocabulary: int, kind: str):
+    """A function that counts the ids of a task's documents."""
 
-def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        flat = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
-        ids, counts = np.unique(flat, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts, pa.int64())], names=["id", "count"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                some = np.frombuffer(b"".join(batch.column(0).slice(at, 256).to_pylist()), kind)
+                counts += np.bincount(some, minlength=vocabulary)
+        ids = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids], pa.int64())], names=["id", "count"])
 
+    return run
 
-def _blocks(ranks: np.ndarray, size: int):
+
+def _blocks(ranks: np.ndarray, size: int, kind: str):
     """A function that packs sorted documents into blocks of at least ``size`` tokens, the last one apart."""
 
+    width = np.dtype(kind).itemsize
+
     def block(part, number, keys, texts):
-        control, data = pack(ranks[np.frombuffer(b"".join(texts), "<u4")])
+        control, data = pack(ranks[np.frombuffer(b"".join(texts), kind)])
         return pa.RecordBatch.from_pylist([{
-            "part": part, "block": number, "keys": keys, "lengths": [len(t) // 4 for t in texts], "control": control, "data": data}], BLOCK_SCHEMA)
+            "part": part, "block": number, "keys": keys, "lengths": [len(t) // width for t in texts], "control": control, "data": data}], BLOCK_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, keys, texts, held = 0, 0, [], [], 0
@@ -98,7 +136,7 @@ def _blocks(ranks: np.ndarray, size: int):
                 part, key, ids = (column[row].as_py() for column in batch.columns)
                 keys.append(key)
                 texts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // width
                 if held >= size:
                     yield block(part, number, keys, texts)
                     number, keys, texts, held = number + 1, [], [], 0
@@ -119,7 +157,7 @@ def write_token_files(docs: DataFrame, path: str, model_path: str | None = None,
 
     A null text counts as empty and gives only ``end_id``.  Null keys come
     first; rows with equal keys stay apart, ordered by their ids.  Other
-    columns are left out.  ``model_path`` is read on the executors and defaults
+    columns are left out.  ``model_path`` must be readable on all machines and defaults
     to ``MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names there.  Each
     text is encoded once; only one count for each vocabulary entry comes to
     the driver.
@@ -127,18 +165,20 @@ def write_token_files(docs: DataFrame, path: str, model_path: str | None = None,
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(encode_texts(texts, model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), end_id), pa.binary())
+        return pa.array(encode_texts(texts, model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), end_id, kind), pa.binary())
 
     spark = docs.sparkSession
+    vocabulary = max(load_tokenizer(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)).get_vocab_size(), end_id + 1)
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
     ids = docs.select(F.col(key).cast("bigint").alias("key"), encoded(F.col(text)).alias("ids"))
     ids = stored(ids, "token_ids", compression="zstd")
-    counts = ids.select("ids").mapInArrow(_id_counts, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
+    counts = ids.select("ids").mapInArrow(_id_counts(vocabulary, kind), "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
     by_rank = [r["id"] for r in counts.orderBy(F.desc("count"), "id").collect()]
     ranks = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     ranks[np.array(by_rank, np.int64)] = np.arange(len(by_rank))
     spark.createDataFrame(list(enumerate(by_rank)), "rank bigint, id bigint").coalesce(1).write.parquet(f"{path}/ranks")
     ordered = ids.repartitionByRange("key", "ids").sortWithinPartitions("key", "ids").select(F.spark_partition_id().alias("part"), "key", "ids")
-    ordered.mapInArrow(_blocks(ranks, block), BLOCK_TYPE).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(_blocks(ranks, block, kind), BLOCK_TYPE).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

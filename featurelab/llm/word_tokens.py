@@ -12,11 +12,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-PASSAGE = 1 << 22
+PASSAGE = 1 << 21
+ENCODED = 1 << 12
 JOINT = re.compile(r"(?<=[!-~]) (?=[!-~])")
 
 
@@ -60,6 +63,14 @@ def _ends_in_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
         (three == 0xE2) & ((two == 0x80) | (two == 0x81))) | ((three == 0xE3) & (two == 0x80))
 
 
+def _places(size: int, *some: np.ndarray) -> np.ndarray:
+    """All places from 0 to ``size`` that any of the arrays holds, in order."""
+    marked = np.zeros(size + 1, bool)
+    for places in some:
+        marked[places] = True
+    return np.flatnonzero(marked)
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray, spaces: bytes = b" ") -> np.ndarray:
     """Where the words of the joined texts begin, each with the single space before it; the end comes last.
 
@@ -68,7 +79,28 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, spaces: bytes = b" ") ->
     at = np.flatnonzero(np.isin(data[1:-1], np.frombuffer(spaces, np.uint8))) + 1
     before = data[at - 1]
     at = at[(data[at + 1] > 32) & (before > 32) & (before != 127)]
-    return np.union1d(at[~_ends_in_space(data, at)], offsets)
+    return _places(len(data), at[~_ends_in_space(data, at)], offsets)
+
+
+# 1: letter, 2: digit, 3: mark.  An apostrophe can open a token of letters, so it is none of them.
+_CLASS = np.zeros(256, np.uint8)
+_CLASS[33:127] = 3
+_CLASS[48:58] = 2
+_CLASS[[*range(65, 91), *range(97, 123)]] = 1
+_CLASS[ord("'")] = 0
+
+
+def part_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``starts`` and the places inside words where letters, digits and marks meet.
+
+    For tokenizers that split texts there before they look at their
+    vocabulary.  There are far fewer distinct parts than words.
+    """
+    kind = _CLASS[data]
+    at = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0)) + 1
+    before, lead = data[at - 1], data[np.maximum(at - 2, 0)]
+    accented = (lead == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
+    return _places(len(data), starts, at[(kind[at - 1] > 0) | (accented & (kind[at] > 1))])
 
 
 def load_tokenizer(path: str, plain: bool = False):
@@ -82,35 +114,36 @@ def load_tokenizer(path: str, plain: bool = False):
 
 
 class WordEncoder:
-    """Ids of words under one tokenizer; up to ``keep`` distinct words are remembered between calls."""
+    """Ids of words under one tokenizer; about ``keep`` distinct words are remembered between calls."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep: int = 1 << 19):
         self.encode, self.keep = encode, keep
         self._forget()
 
     def _forget(self):
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number under which each word is remembered; encodes words not met before."""
-        coded = words.dictionary_encode()
-        names = coded.dictionary.to_pylist()
-        if len(self.known) + len(names) > self.keep:
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """The number under which each word is remembered; new words are encoded."""
+        if len(self.known) > self.keep:
             self._forget()
-        new = [w for w in names if w not in self.known]
-        if new:
-            found = self.encode(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        slots = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        fresh = np.flatnonzero(slots < 0)
+        if len(fresh):
+            coded = words.take(pa.array(fresh)).dictionary_encode()
+            names, places = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
+            found = [ids for at in range(0, len(names), ENCODED) for ids in self.encode(names[at:at + ENCODED])]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+            slots[fresh] = places.astype(np.int64) + len(self.known)
+            self.known = pa.concat_arrays([self.known, coded.dictionary])
             self.ids, self.first = np.concatenate([self.ids, flat]), np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
-        slots = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
-        return slots[coded.indices.to_numpy(zero_copy_only=False)] if len(names) else slots
+        return slots
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``words`` in order, and each word's number of ids."""
-        slots = self.distinct(words)
+        slots = self._find(words)
         counts = (self.first[1:] - self.first[:-1])[slots]
         where = np.repeat(self.first[slots] - (np.cumsum(counts) - counts), counts)
         where += np.arange(len(where))
