@@ -1,22 +1,22 @@
 """Demographic class probabilities of devices from their behaviour profile.
 
-One boosted-tree model per demographic group (one-vs-rest) is fitted on the
-labelled devices of the model-input table, with 30% of them (chosen by a
-seeded hash of the device id, so without a shuffle) used to stop boosting
-early.  Class scores are normalised to sum to 1 per device.  Fits run
-concurrently, each as a distributed MLlib job.
+A softmax booster is fitted on the labelled devices of the model-input table:
+up to 1,000 rounds of small steps, stopped when 30% of the devices, held out by
+a seeded hash, gain nothing for 50 rounds.  Fitted models are tables and can be
+stored (see ``featurelab.operators.boosting``).
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.functions.hashing import HASH_BITS, seeded_hash
-from featurelab.operators.models import canonical_layout, fit_binary_models, positive_probabilities
+from featurelab.operators.boosting import boosted_probabilities, fit_boosted_trees
+from featurelab.operators.ordering import smallest_by_hash
 from featurelab.plans.eventlog import AGE_GROUPS, training_table_build
 from featurelab.session import scratch_path, stored
 from featurelab.sources.io import single_file_export
@@ -25,45 +25,47 @@ log = logging.getLogger(__name__)
 
 SEED = 42
 VALID_SHARE = 0.3
+GROUPS = sorted(AGE_GROUPS)
 
 
-def boosted_trees(seed: int = SEED, rounds: int = 30, depth: int = 5, step: float = 0.1):
-    """Estimator factory; a full-size preset is up to 1,000 rounds with step 0.02."""
-    from pyspark.ml.classification import GBTClassifier
+def feature_columns(table: DataFrame) -> list[str]:
+    return [c for c in table.columns if c not in ("device_id", "split", "label", "label_index")]
 
-    def make(_name):
-        return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=step, subsamplingRate=0.75,
-                             featureSubsetStrategy="0.7", validationIndicatorCol="is_valid", seed=seed)
-    return make
 
+def fit_demographic_model(spark: SparkSession, root: str, seed: int = SEED, **boosting) -> tuple[DataFrame, list[str], DataFrame]:
+    """The model-input table with ``features`` and ``held_out``, the names of the features, and the fitted models."""
+    table = training_table_build(spark, root)
+    names = feature_columns(table)
+    table = stored(table.select("device_id", "split", "label", "label_index", F.array(*[F.col(c).cast("double") for c in names]).alias("features")),
+                   "demographic_training_table")
+    labelled = table.where("split = 'train'")
+    held_out = smallest_by_hash(labelled.select("device_id"), ["device_id"], seed, math.ceil(VALID_SHARE * labelled.count()))
+    table = stored(table.join(held_out.withColumn("held_out", F.lit(True)), "device_id", "left").withColumn("held_out", F.col("held_out").isNotNull()),
+                   "demographic_training_table")
+    models = fit_boosted_trees(table.where("split = 'train'"), "device_id", "features", "label_index", "held_out", len(GROUPS), seed, **boosting)
+    return table, names, stored(models, "demographic_models")
 
-def feature_columns(table: DataFrame) -> list[str]:
-    return [c for c in table.columns if c not in ("device_id", "split", "label", "label_index")]
 
+def class_probabilities(table: DataFrame, models: DataFrame) -> DataFrame:
+    """``table`` with ``probs``, one probability for each age group in sorted order."""
+    return table.withColumn("probs", boosted_probabilities(F.col("features"), models, len(GROUPS)))
 
-def fit_demographic_models(spark: SparkSession, root: str, seed: int = SEED, make_estimator=None):
-    """Model-input table, feature names and {group: model} for the 12 groups."""
-    from pyspark.ml.feature import VectorAssembler
 
-    table = stored(training_table_build(spark, root), "demographic_training_table")
-    features = feature_columns(table)
-    assembled = VectorAssembler(inputCols=features, outputCol="features_vec").transform(table)
-    cut = int(VALID_SHARE * (1 << HASH_BITS))
-    train = assembled.where(F.col("split") == "train").withColumn(
-        "is_valid", seeded_hash(seed, "device_id") < F.lit(cut))
-    train = canonical_layout(train, ["device_id"])
-    labels = [(g, (F.col("label_index") == i).cast("int")) for i, g in enumerate(sorted(AGE_GROUPS))]
-    data = train.select("features_vec", "is_valid", "label_index")
-    models = fit_binary_models(data, labels, make_estimator or boosted_trees(seed), extra_cols=["is_valid"])
-    return assembled, features, models
+def _losses(scored: DataFrame) -> DataFrame:
+    """``label, loss, hit`` of the held-out devices."""
+    p_true = F.element_at("probs", F.col("label_index") + 1)
+    hit = F.array_position("probs", F.array_max("probs")) == F.col("label_index") + 1
+    return scored.where("held_out").select("label", (-F.ln(F.greatest(p_true, F.lit(1e-15)))).alias("loss"), hit.cast("double").alias("hit"))
 
 
-def class_probabilities(assembled: DataFrame, models: dict) -> DataFrame:
-    groups = sorted(AGE_GROUPS)
-    scored = positive_probabilities(assembled, models, groups)
-    total = F.aggregate("probs", F.lit(0.0), lambda a, x: a + x)
-    norm = F.transform("probs", lambda x: F.when(total > 0, x / total).otherwise(F.lit(1.0 / len(groups))))
-    return scored.withColumn("probs", norm)
+def demographic_model_validation(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Log loss and accuracy on the held-out devices, for each age group and for all."""
+    table, _, models = fit_demographic_model(spark, root, seed)
+    figures = F.count(F.lit(1)).alias("n_devices"), F.avg("loss").alias("log_loss"), F.avg("hit").alias("accuracy")
+    # Stored, since the scores feed two aggregates.
+    losses = stored(_losses(class_probabilities(table, models)), "demographic_losses")
+    overall = losses.agg(*figures).where("n_devices > 0").select(F.lit("all").alias("age_group"), "n_devices", "log_loss", "accuracy")
+    return losses.groupBy(F.col("label").alias("age_group")).agg(*figures).unionByName(overall)
 
 
 def demographic_class_scores(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -73,16 +75,12 @@ def demographic_class_scores(spark: SparkSession, root: str, out_dir: str | None
     column per group) named by that loss and the time of the run.
     """
     out_dir = out_dir or scratch_path(spark, "demographic_class_scores")
-    assembled, _, models = fit_demographic_models(spark, root)
-    groups = sorted(AGE_GROUPS)
-    scored = class_probabilities(assembled, models)
-    cut = int(VALID_SHARE * (1 << HASH_BITS))
-    valid = scored.where((F.col("split") == "train") & (seeded_hash(SEED, "device_id") < F.lit(cut)))
-    p_true = F.element_at("probs", F.col("label_index") + 1)
-    loss = valid.agg(F.avg(-F.ln(F.greatest(p_true, F.lit(1e-15))))).first()[0]
+    table, _, models = fit_demographic_model(spark, root)
+    scored = class_probabilities(table, models)
+    loss = _losses(scored).agg(F.avg("loss")).first()[0]
     log.info("validation log loss %s", loss)
     result = scored.where(F.col("split") == "test").select(
-        "device_id", *[F.element_at("probs", groups.index(g) + 1).alias(g) for g in AGE_GROUPS])
+        "device_id", *[F.element_at("probs", GROUPS.index(g) + 1).alias(g) for g in AGE_GROUPS])
     loss_text = f"{loss:.6f}" if loss is not None else "nan"
     single_file_export(result, f"{out_dir}/submission_{loss_text}_{time.strftime('%Y-%m-%d-%H-%M')}.csv", "csv",
                        header="true")
@@ -90,19 +88,10 @@ def demographic_class_scores(spark: SparkSession, root: str, out_dir: str | None
 
 
 def demographic_feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Model-input features ranked by their importance in the fitted class models.
-
-    Importance is each tree ensemble's gain-based importance averaged over
-    the class models and renormalised to sum to 1.
-    """
-    _, features, models = fit_demographic_models(spark, root)
-    total = [0.0] * len(features)
-    fitted = [m["model"] for m in models.values() if "model" in m]
-    for m in fitted:
-        imp = m.featureImportances.toArray()
-        for i, v in enumerate(imp):
-            total[i] += float(v)
-    s = sum(total)
-    rows = [(f, (v / s) if s > 0 else 1.0 / len(features)) for f, v in zip(features, total)]
+    """Model-input features ranked by their importance in the fitted models: the gain of their splits, summing to 1."""
+    _, features, models = fit_demographic_model(spark, root)
+    gains = [sum(g) for g in zip(*[r["gain"] for r in models.select("gain").collect()])] or [0.0] * len(features)
+    s = sum(gains)
+    rows = [(f, (v / s) if s > 0 else 1.0 / len(features)) for f, v in zip(features, gains)]
     df = spark.createDataFrame(rows, "feature string, importance double")
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).cast("int"))

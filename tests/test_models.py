@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import functions as F
 
+from featurelab.operators import boosting
 from featurelab.plans import demographics, panel
-from featurelab.sources.tables import PRODUCT_COLUMNS
+from featurelab.sources.tables import PRODUCT_COLUMNS, read_table
 
 
 def test_holding_probabilities_laws(spark, sf001):
@@ -51,13 +55,37 @@ def test_cross_validation_shape(spark, sf001):
 
 
 def test_demographic_scores_and_importance(spark, sf001):
-    quick = demographics.boosted_trees(rounds=5, depth=3)
-    assembled, features, models = demographics.fit_demographic_models(spark, sf001, make_estimator=quick)
-    scored = demographics.class_probabilities(assembled, models).where("split = 'test'").collect()
+    table, features, models = demographics.fit_demographic_model(spark, sf001, rounds=5, depth=3)
+    scored = demographics.class_probabilities(table, models).where("split = 'test'").collect()
     assert scored and all(abs(sum(r.probs) - 1) < 1e-9 and len(r.probs) == 12 for r in scored)
-    total = [0.0] * len(features)
-    for m in models.values():
-        if "model" in m:
-            for i, v in enumerate(m["model"].featureImportances.toArray()):
-                total[i] += v
-    assert len(features) == 43 and sum(total) > 0
+    (model,) = models.collect()
+    assert len(features) == len(model.gain) == 43 and sum(model.gain) > 0
+
+
+def test_demographic_queries(spark, sf0001):
+    rows = {r.age_group: r for r in demographics.demographic_model_validation(spark, sf0001).collect()}
+    labelled = read_table(spark, sf0001, "device_demographics").count()
+    whole = rows.pop("all")
+    assert whole.n_devices == sum(r.n_devices for r in rows.values()) == math.ceil(0.3 * labelled)
+    for name in ("log_loss", "accuracy"):
+        assert abs(sum(r[name] * r.n_devices for r in rows.values()) / whole.n_devices - whole[name]) < 1e-9
+    assert 0 < whole.log_loss <= math.log(12) + 1e-9  # no worse than knowing nothing
+    ranked = demographics.demographic_feature_importance(spark, sf0001).collect()
+    assert sorted(r.rank for r in ranked) == list(range(1, 44)) and abs(sum(r.importance for r in ranked) - 1) < 1e-9
+
+
+def test_boosting_learns_classes_and_ignores_order(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(600, 4))
+    y = (x[:, 0] > 0).astype(int) + (x[:, 1] * x[:, 2] > 0)
+    rows = [(i, [float(v) for v in x[i]], int(y[i]), i % 4 == 0) for i in range(600)]
+    schema = "id int, x array<double>, y int, held boolean"
+    found = []
+    for given in (rows, rows[::-1]):
+        df = spark.createDataFrame(given, schema)
+        for block_rows in (1000, 200):
+            models = boosting.fit_boosted_trees(df, "id", "x", "y", "held", 3, rounds=300, step=0.1, depth=4, block_rows=block_rows).cache()
+            scored = {r.id: r.p for r in df.select("id", boosting.boosted_probabilities(F.col("x"), models, 3).alias("p")).collect()}
+            assert np.mean([int(np.argmax(scored[i])) == y[i] for i in range(0, 600, 4)]) > (0.85 if block_rows == 1000 else 0.7)
+            found.append(scored)
+    assert found[0] == found[2] and found[1] == found[3]
