@@ -31,7 +31,7 @@ from featurelab.session import scratch_path, stored
 
 MODEL_FILE = "word_bpe_49k.json"
 END_ID = 1
-BLOCK, PASSAGE = 1 << 20, 1 << 22
+BLOCK, PASSAGE = 1 << 20, 1 << 21
 SIZES = np.array([[(control >> (2 * i) & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
@@ -84,7 +84,7 @@ def _encoder(path: str) -> tuple[WordEncoder, list[str]]:
             found[i] = e.ids
         return found
 
-    return WordEncoder(encode, keep=1 << 20), special
+    return WordEncoder(encode), special
 
 
 def encode_texts(texts: pa.Array, path: str, end_id: int = END_ID, kind: str = "<u4") -> list[bytes]:
@@ -100,6 +100,7 @@ def encode_texts(texts: pa.Array, path: str, end_id: int = END_ID, kind: str = "
         bounds, ids = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)], ids.astype(kind)
         for row, low, high in zip(rows, bounds, bounds[1:]):
             found[row].append(ids[low:high].tobytes())
+    pa.default_memory_pool().release_unused()  # workers live on, and two of them share an executor's memory
     end = np.array([end_id], kind).tobytes()
     return [b"".join([*parts, end]) for parts in found]
 
