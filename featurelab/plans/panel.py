@@ -4,7 +4,7 @@ The panel holds one row per customer and snapshot month with 24 product
 flags.  Jobs type and profile the raw text, build model features with
 sentinels (-99) and a vocabulary shared by the training panel and the test
 snapshot, and recommend to each test customer up to seven products they do
-not already hold, either by segment popularity or by a per-product model.
+not already hold, either by segment popularity or by a forest for all products.
 
 Stored order matters (the last snapshot of a customer, the training tail);
 it is taken from each row's file and in-file position, never from the
@@ -13,7 +13,9 @@ partition layout of a scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,9 @@ from pyspark.sql import types as T
 
 from featurelab.operators.encoding import exact_quantiles, ordinal_codes, unpivot_values
 from featurelab.operators.ordering import last_by_order, smallest_by_hash, stored_index
+from featurelab.operators.shared_forest import SharedForest, fit_shared_forest, load_forest, save_forest, target_probabilities
 from featurelab.session import scratch_path, shared_store, stored
-from featurelab.sources.io import materialize, single_file_export, source_fingerprint
+from featurelab.sources.io import materialize, source_fingerprint
 from featurelab.sources.tables import PANEL_ATTRIBUTES, PRODUCT_COLUMNS, SCHEMAS, read_table, table_path
 
 INT_COLUMNS = ("age", "ind_nuevo", "antiguedad", "indrel", "tipodom", "cod_prov", "ind_actividad_cliente")
@@ -224,13 +227,18 @@ def panel_shared_encode(spark: SparkSession, root: str) -> DataFrame:
     return shared_codes(clean_rows(spark, root))
 
 
-def feature_matrix(clean: DataFrame) -> DataFrame:
-    """Replace text features by their shared code and assemble ``features``."""
-    codes = stored(shared_codes(clean), "panel_shared_codes")
+def feature_matrix(clean: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Replace text features by their shared code and assemble ``features``.
+
+    With ``codes`` of an earlier run, a value that they lack counts as missing.
+    """
+    codes = codes or stored(shared_codes(clean), "panel_shared_codes")
+    # One row per text feature at most; missing values sort before all others, hence -1 where none were met.
+    missing = {r["column_name"]: r["code"] for r in codes.where(F.col("value") == str(SENTINEL)).collect()}
     cur = clean
     for f in TEXT_FEATURES:
         c = codes.where(F.col("column_name") == f).select(F.col("value").alias(f), F.col("code").alias(f"_code_{f}"))
-        cur = cur.join(c, f, "left")
+        cur = cur.join(c, f, "left").fillna({f"_code_{f}": missing.get(f, -1)})
     vec = F.array(*[(F.col(f"_code_{f}") if f in TEXT_FEATURES else F.col(f)).cast("double") for f in FEATURES])
     return cur.select("source", "fecha_dato", "ncodpers", "row_index", "targets", vec.alias("features"))
 
@@ -307,8 +315,8 @@ def _test_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _export_recommendations(recs: DataFrame, path: str) -> DataFrame:
-    """Write the recommendations as one CSV file and read them back; an empty list is empty text, not null."""
-    single_file_export(recs, path, "csv", header="true")
+    """Write the recommendations as a new folder of CSV files and read them back; an empty list is empty text, not null."""
+    recs.write.option("header", "true").csv(path)
     back = recs.sparkSession.read.schema("ncodpers bigint, added_products string").option("header", "true").csv(path)
     return back.fillna("", subset=["added_products"])
 
@@ -316,7 +324,7 @@ def _export_recommendations(recs: DataFrame, path: str) -> DataFrame:
 def popular_product_recommendations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Up to seven unowned products per test customer, by popularity in their segment.
 
-    Writes the recommendations as CSV (ncodpers, added_products).
+    Writes the recommendations as a folder of CSV files (ncodpers, added_products).
     """
     snap = last_snapshot(spark, root).withColumn("_seg", F.trim("segmento"))
     share = snap.groupBy("_seg").agg(
@@ -326,57 +334,43 @@ def popular_product_recommendations(spark: SparkSession, root: str, out: str | N
     scored = test.join(share, test["_seg"].eqNullSafe(share["_seg"]), "left").select(
         test["ncodpers"], F.coalesce(share["scores"], zero).alias("scores"))
     recs = recommend_top_k(scored, owned(spark, root))
-    path = out or scratch_path(spark, "popular_product_recommendations") + ".csv"
+    path = out or scratch_path(spark, "popular_product_recommendations")
     return _export_recommendations(recs, path)
 
 
 # ---------------------------------------------------------------- models
 
-def holding_forest(seed: int = 42, trees: int = 20, depth: int = 4, min_rows: int = 10):
-    """Estimator factory: a random forest per product (a full-size preset is 500 trees)."""
-    from pyspark.ml.classification import RandomForestClassifier
-
-    def make(_name: str):
-        return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=min_rows, seed=seed)
-    return make
-
-
-def _product_labels():
-    return [(c, F.element_at(F.col("targets"), i + 1)) for i, c in enumerate(PRODUCT_COLUMNS)]
-
-
-def fit_holding_models(train: DataFrame, make_estimator=None) -> dict:
-    from featurelab.operators.models import canonical_layout, fit_binary_models, with_vector
-
-    data = with_vector(canonical_layout(train, ["row_index"]), "features")
-    return fit_binary_models(data, _product_labels(), make_estimator or holding_forest())
+def holding_forest(trees: int = 500, depth: int = 4, min_rows: int = 10, seed: int = 42) -> Callable[[DataFrame], SharedForest]:
+    """How to fit the holding model: one forest for all products."""
+    return partial(fit_shared_forest, key="row_index", targets=len(PRODUCT_COLUMNS), trees=trees, depth=depth, min_rows=min_rows, seed=seed)
 
 
-def score_holdings(models: dict, rows: DataFrame) -> DataFrame:
-    from featurelab.operators.models import positive_probabilities, with_vector
+def _one_per_customer(matrix: DataFrame) -> DataFrame:
+    """Features of each test customer; of repeated customers the row with the smallest features counts."""
+    return matrix.where(F.col("source") == "test").groupBy("ncodpers").agg(F.min("features").alias("features"))
 
-    return positive_probabilities(with_vector(rows, "features"), models, PRODUCT_COLUMNS)
 
-
-def _test_matrix(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_rows(spark, root)
-    return feature_matrix(clean).where(F.col("source") == "test").dropDuplicates(["ncodpers"])
+def train_and_test_rows(panel: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training tail of ``panel``, which carries ``row_index``, one encoded row per test customer, and the codes used."""
+    clean = clean_frames(panel, test)
+    codes = stored(shared_codes(clean), "panel_shared_codes")
+    matrix = feature_matrix(clean, codes)
+    return stored(matrix_tail(matrix, panel.count()), "panel_training_tail"), _one_per_customer(matrix), codes
 
 
 def product_holding_probabilities(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Probability of holding each of the 24 products for every test customer.
 
-    One forest per product is fitted on the training tail and stored.
+    One forest for all products is fitted on the training tail and stored.
     """
-    from featurelab.operators.models import save_models
+    panel = stored_index(read_table(spark, root, "bank_panel", with_order=True))
+    train, test_rows, codes = train_and_test_rows(panel, read_table(spark, root, "panel_test"))
+    forest = holding_forest()(train)
+    save_forest(forest, model_path or scratch_path(spark, "product_holding_model"), codes=codes)
+    return target_probabilities(test_rows, forest).select("ncodpers", "probs")
 
-    train = stored(training_tail(spark, root), "panel_training_tail")
-    models = fit_holding_models(train)
-    save_models(models, model_path or scratch_path(spark, "product_holding_models"))
-    return score_holdings(models, _test_matrix(spark, root)).select("ncodpers", "probs")
 
-
-def cross_validate_holdings(train: DataFrame, folds: int = 3, make_estimator=None) -> DataFrame:
+def cross_validate_holdings(train: DataFrame, folds: int = 3, fit: Callable[[DataFrame], SharedForest] | None = None) -> DataFrame:
     """Exact-match accuracy of the 24 predictions on contiguous row-index folds."""
     from featurelab.operators.ordering import contiguous_fold, global_position
 
@@ -385,8 +379,8 @@ def cross_validate_holdings(train: DataFrame, folds: int = 3, make_estimator=Non
     ranked = stored(ranked, "panel_cv_folds")
     results = []
     for k in range(1, folds + 1):
-        models = fit_holding_models(ranked.where(F.col("fold") != k), make_estimator)
-        scored = score_holdings(models, ranked.where(F.col("fold") == k))
+        forest = (fit or holding_forest())(ranked.where(F.col("fold") != k))
+        scored = target_probabilities(ranked.where(F.col("fold") == k), forest)
         hit = F.forall(F.arrays_zip(F.col("probs").alias("p"), F.col("targets").alias("t")),
                        lambda z: (z["p"] >= 0.5).cast("int") == z["t"])
         results.append(scored.agg(F.lit(k).alias("fold"), F.count(F.lit(1)).alias("n_rows"),
@@ -407,35 +401,54 @@ def panel_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     return cross_validate_holdings(train)
 
 
-def fit_and_recommend(train: DataFrame, test_rows: DataFrame, held: DataFrame, model_path: str) -> DataFrame:
-    """Fit and store the per-product models, then recommend to each test row's customer what they do not hold."""
-    from featurelab.operators.models import save_models
-
-    models = fit_holding_models(train)
-    save_models(models, model_path)
-    scored = score_holdings(models, test_rows).select("ncodpers", F.col("probs").alias("scores"))
-    return recommend_top_k(scored, held)
+def recommend(forest: SharedForest, test_rows: DataFrame, held: DataFrame) -> DataFrame:
+    """What each test row's customer is likeliest to hold and does not."""
+    return recommend_top_k(target_probabilities(test_rows, forest, "scores").select("ncodpers", "scores"), held)
 
 
-def train_and_test_rows(panel: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training tail of ``panel``, which carries ``row_index``, and one encoded row per test customer."""
-    matrix = feature_matrix(clean_frames(panel, test))
-    train = stored(matrix_tail(matrix, panel.count()), "panel_training_tail")
-    return train, matrix.where(F.col("source") == "test").dropDuplicates(["ncodpers"])
+def fit_and_recommend(train: DataFrame, test_rows: DataFrame, codes: DataFrame, held: DataFrame, model_path: str) -> DataFrame:
+    """Fit and store the holding model with its text codes, then recommend by it."""
+    forest = holding_forest()(train)
+    save_forest(forest, model_path, codes=codes)
+    return recommend(forest, test_rows, held)
 
 
 def product_recommendations(spark: SparkSession, root: str, out_dir: str | None = None, folds: int = 3,
                             panel_path: str | None = None, test_path: str | None = None) -> DataFrame:
     """End to end: clean and encode train and test together, cross-validate,
-    fit and store the per-product model, then recommend up to seven unowned
-    products per test customer by predicted probability.  The CSV is written
-    under ``out_dir`` with the mean cross-validated score in its name.
+    fit and store the holding model, then recommend up to seven unowned
+    products per test customer by predicted probability.  The CSV folder is
+    written under ``out_dir``, named by the mean cross-validated score and the
+    time of the run.
     ``panel_path`` and ``test_path`` replace the tables under ``root``."""
     out_dir = out_dir or scratch_path(spark, "product_recommendations")
     panel = read_table(spark, root, "bank_panel", with_order=True, path=panel_path)
-    train, test_rows = train_and_test_rows(stored_index(panel), read_table(spark, root, "panel_test", path=test_path))
+    train, test_rows, codes = train_and_test_rows(stored_index(panel), read_table(spark, root, "panel_test", path=test_path))
     cv = cross_validate_holdings(train, folds)
     mean_score = cv.where(F.col("fold") == 0).first()["accuracy"] or 0.0
     held = last_rows(panel).select("ncodpers", owned_array().alias("owned"))
-    recs = fit_and_recommend(train, test_rows, held, f"{out_dir}/model")
-    return _export_recommendations(recs, f"{out_dir}/recommendations_{mean_score:.5f}.csv")
+    recs = fit_and_recommend(train, test_rows, codes, held, f"{out_dir}/model")
+    return _export_recommendations(recs, f"{out_dir}/recommendations_{mean_score:.5f}_{time.strftime('%Y-%m-%d-%H-%M-%S')}")
+
+
+def product_stored_model_recommendations(spark: SparkSession, root: str, model_dir: str | None = None, out: str | None = None) -> DataFrame:
+    """Recommend to the customers of a new snapshot by the model that ``product_recommendations`` stored.
+
+    ``model_dir`` is the ``out_dir`` of that run; by default it belongs to the
+    current source files and is shared by later sessions.  Training happens
+    only if it holds no model.  Text features keep their stored codes.  The
+    recommendations are written as CSV at ``out``.
+    """
+    if not model_dir:
+        files = source_fingerprint(spark, [table_path(root, name) for name in ("bank_panel", "panel_test")])
+        model_dir = f"{shared_store(spark, 'product_models')}/{files[:32]}"
+    found = load_forest(spark, f"{model_dir}/model", "codes")
+    if found is None:
+        product_recommendations(spark, root, model_dir)
+        found = load_forest(spark, f"{model_dir}/model", "codes")
+    forest, codes = found
+    panel, test = read_table(spark, root, "bank_panel"), read_table(spark, root, "panel_test")
+    # Only the snapshot's customers are encoded; the panel says what they hold.
+    clean = clean_frames(panel.limit(0).withColumn("row_index", F.lit(0).cast("bigint")), test)
+    recs = recommend(forest, _one_per_customer(feature_matrix(clean, codes)), owned(spark, root))
+    return _export_recommendations(recs, out or scratch_path(spark, "product_stored_model_recommendations"))

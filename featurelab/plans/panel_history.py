@@ -66,9 +66,9 @@ def recommendation_backtest(spark: SparkSession, root: str, model_path: str | No
     if earlier.isEmpty():
         return spark.createDataFrame([], "ncodpers bigint, added array<string>, recommended array<string>, "
                                          "average_precision double")
-    train, test_rows = train_and_test_rows(earlier, at_last.select(*[n for n, _ in PANEL_ATTRIBUTES]))
+    train, test_rows, codes = train_and_test_rows(earlier, at_last.select(*[n for n, _ in PANEL_ATTRIBUTES]))
     held = last_rows(earlier).select("ncodpers", owned_array().alias("owned"))
-    recs = fit_and_recommend(train, test_rows, held, model_path or scratch_path(spark, "backtest_models"))
+    recs = fit_and_recommend(train, test_rows, codes, held, model_path or scratch_path(spark, "backtest_models"))
     recommended = F.filter(F.split("added_products", " "), lambda name: name != "")
     before = earlier.groupBy("ncodpers").agg(F.max_by(owned_array(), "fecha_dato").alias("before"))
     added = F.array_except("now", F.coalesce("before", F.array().cast("array<string>")))

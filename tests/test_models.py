@@ -7,34 +7,50 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from featurelab.operators import boosting
+from featurelab.operators import boosting, shared_forest
+from featurelab.operators.shared_forest import target_probabilities
 from featurelab.plans import demographics, panel
 from featurelab.sources.tables import PRODUCT_COLUMNS, read_table
 
 
 def test_holding_probabilities_laws(spark, sf001):
     train = panel.training_tail(spark, sf001)
-    models = panel.fit_holding_models(train, panel.holding_forest(trees=5))
-    scored = panel.score_holdings(models, train).select("probs", "targets").collect()
+    scored = target_probabilities(train, panel.holding_forest()(train)).select("probs", "targets").collect()
     n = len(scored)
-    for i, name in enumerate(PRODUCT_COLUMNS):
+    for i in range(len(PRODUCT_COLUMNS)):
         share = sum(r.targets[i] for r in scored) / n
-        mean_p = sum(r.probs[i] for r in scored) / n
         assert all(0.0 <= r.probs[i] <= 1.0 for r in scored)
+        assert abs(sum(r.probs[i] for r in scored) / n - share) < 1e-9
         if share in (0.0, 1.0):
-            assert "constant" in models[name] and all(r.probs[i] == share for r in scored)
-        elif share >= 0.01:
-            assert abs(mean_p - share) <= 0.1, name
+            assert all(r.probs[i] == share for r in scored)
 
 
 def test_holding_probabilities_ignore_input_order(spark, sf001):
     train = panel.training_tail(spark, sf001)
-    shuffled = train.repartition(5).orderBy(F.rand(3))
-    a = panel.score_holdings(panel.fit_holding_models(train, panel.holding_forest(trees=3)), train)
-    b = panel.score_holdings(panel.fit_holding_models(shuffled, panel.holding_forest(trees=3)), train)
-    pa = {r.row_index: r.probs for r in a.select("row_index", "probs").collect()}
-    pb = {r.row_index: r.probs for r in b.select("row_index", "probs").collect()}
-    assert pa == pb
+    found = []
+    for given in (train, train.repartition(5).orderBy(F.rand(3))):
+        scored = target_probabilities(train, panel.holding_forest(trees=12)(given))
+        found.append({r.row_index: r.probs for r in scored.select("row_index", "probs").collect()})
+    assert found[0] == found[1]
+
+
+def test_shared_forest_serves_every_target(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2000, 4))
+    y = np.stack([x[:, 0] > 0, x[:, 1] > 0.5, x[:, 2] < 0, np.zeros(2000, bool)], axis=1).astype(int)
+    df = spark.createDataFrame([(i, x[i].tolist(), y[i].tolist()) for i in range(2000)], "id int, features array<double>, targets array<int>")
+    forest = shared_forest.fit_shared_forest(df, "id", 4, trees=60)
+    got = {r.id: r.probs for r in target_probabilities(df, forest).collect()}
+    for i in range(3):  # holders score clearly above the others for each of the targets
+        p = np.array([got[k][i] for k in range(2000)])
+        order = np.argsort(p)
+        assert y[order[-400:], i].mean() > 0.9 and y[order[:400], i].mean() < 0.1
+    shared_forest.save_forest(forest, str(tmp_path / "m"), codes=df.select("id"))
+    again, codes = shared_forest.load_forest(spark, str(tmp_path / "m"), "codes")
+    assert {r.id: r.probs for r in target_probabilities(df, again).collect()} == got and codes.count() == 2000
+    assert shared_forest.load_forest(spark, str(tmp_path / "none")) is None
+    none = shared_forest.fit_shared_forest(df.limit(0), "id", 4, trees=60)
+    assert target_probabilities(df.limit(1), none).first().probs == [0.0] * 4
 
 
 def test_recommend_top_k_golden(spark):

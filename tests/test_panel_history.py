@@ -114,3 +114,25 @@ def test_recommendations_from_given_locations(spark, sf001, tmp_path, monkeypatc
     assert len(names) == len(got) == customers.select("ncodpers").distinct().count()
     assert names.pop(full) == "" and all(len(n.split()) == 7 or n == "" for n in names.values())
     assert any(f.startswith("recommendations_") for f in os.listdir(tmp_path / "out"))
+
+
+def test_stored_model_recommends_to_new_customers(spark, sf001, tmp_path, monkeypatch):
+    quick = panel.holding_forest(trees=10)
+    monkeypatch.setattr(panel, "holding_forest", lambda: quick)
+    model = str(tmp_path / "run")
+    want = {r.ncodpers: r.added_products for r in panel.product_recommendations(spark, sf001, model, folds=2).collect()}
+    monkeypatch.setattr(panel, "holding_forest", None)  # training again would fail
+    first = panel.product_stored_model_recommendations(spark, sf001, model)
+    assert {r.ncodpers: r.added_products for r in first.collect()} == want
+    # A snapshot of fewer customers, one of whom has a value that the stored codes lack and one of whom bought the first choice.
+    rows, customers = read_table(spark, sf001, "bank_panel").coalesce(1), read_table(spark, sf001, "panel_test")
+    buyer = customers.join(rows, "ncodpers", "left_semi").agg(F.min("ncodpers")).first()[0]
+    bought = want[buyer].split()[0]
+    rows.withColumn(bought, F.when(F.col("ncodpers") == buyer, 1).otherwise(F.col(bought)).cast("int")).write.parquet(str(tmp_path / "bank_panel.parquet"))
+    some = customers.where(F.col("ncodpers") % 2 == buyer % 2)
+    other = some.where(F.col("ncodpers") != buyer).agg(F.min("ncodpers")).first()[0]
+    some.withColumn("nomprov", F.when(F.col("ncodpers") == other, "A NEW PLACE").otherwise(F.col("nomprov"))).write.parquet(str(tmp_path / "panel_test.parquet"))
+    got = {r.ncodpers: r.added_products for r in panel.product_stored_model_recommendations(spark, str(tmp_path), model).collect()}
+    assert len(got) == some.select("ncodpers").distinct().count()
+    assert got[buyer].split()[:6] == want[buyer].split()[1:] and bought not in got[buyer]
+    assert all(names == want[k] for k, names in got.items() if k not in (buyer, other))
