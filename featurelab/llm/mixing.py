@@ -3,9 +3,9 @@
 Every document of a source is expected equally often in the mix: the
 source's target size over its size.  Running totals of these expected copies
 go up through the source's documents from the shortest to the longest, start
-at a random offset and emit one copy at each whole number crossed.  As
-neighbours have almost the same length, the taken size stays near its target;
-of a few random offsets, each source uses the one that comes nearest.
+at one random offset and emit one copy at each whole number crossed.  As
+neighbours have almost the same length, the taken size usually differs from its
+target by less than the source's longest document.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from featurelab.session import stored
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3.0
 SALTS = 64
-OFFSETS = 16
 MAX_SOURCES = 100_000
 
 
@@ -70,8 +69,8 @@ def _copies(rate: Column, offset: Column) -> Column:
 def mix_counts(docs: DataFrame, sizes: DataFrame, size: str, weights: Sequence[float] = WEIGHTS, limit: float = MAX_REPEATS, seed: int = 11) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes each row.
 
-    ``sizes`` holds ``doc_id``, ``source`` and ``size`` of the same rows and
-    is read several times.  Only one row per source comes to the driver.  A
+    ``sizes`` holds ``source`` and ``size`` of the same rows, from which the
+    targets come.  Only one row per source comes to the driver.  A
     source of empty documents gives none; an empty table gives an empty mix.
     """
     spark = docs.sparkSession
@@ -80,16 +79,10 @@ def mix_counts(docs: DataFrame, sizes: DataFrame, size: str, weights: Sequence[f
         raise ValueError(f"more than {MAX_SOURCES} sources")
     shares = [(source, n, target, target / n if n else 0.0) for source, n, target in share_targets([(r["source"], r["size"] or 0) for r in totals], weights, limit)]
     targets = spark.createDataFrame(shares, "source string, source_size bigint, target double, rate double")
-    offsets = [F.pmod(F.xxhash64("source", F.lit(seed + i)), F.lit(1 << 30)) / F.lit(float(1 << 30)) for i in range(OFFSETS)]
-    same = F.col("source").eqNullSafe(F.col("of"))
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     shared = F.broadcast(targets.withColumnRenamed("source", "of"))
-    trials = _ranked(sizes, size, seed).join(shared, same).groupBy("source").agg(
-        F.first("target").alias("target"), *[F.sum(F.col(size) * _copies(F.col("rate"), o)).alias(f"taken{i}") for i, o in enumerate(offsets)])
-    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{i}") - F.col("target")), o.alias("offset")) for i, o in enumerate(offsets)]))["offset"]
-    chosen = {r["source"]: r["offset"] for r in trials.select("source", nearest.alias("offset")).collect()}
-    targets = spark.createDataFrame([(*r, chosen.get(r[0], 0.0)) for r in shares], "of string, source_size bigint, target double, rate double, offset double")
-    return _ranked(docs, size, seed).join(F.broadcast(targets), same).select(
-        *docs.columns, "source_size", "target", _copies(F.col("rate"), F.col("offset")).alias("copies"))
+    return _ranked(docs, size, seed).join(shared, F.col("source").eqNullSafe(F.col("of"))).select(
+        *docs.columns, "source_size", "target", _copies(F.col("rate"), offset).alias("copies"))
 
 
 def word_count(text: str = "text"):
