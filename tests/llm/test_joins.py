@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 from featurelab.llm import components, embedding_dedup, line_dedup, ngram_join, words
 
@@ -87,6 +88,21 @@ def test_similar_sets_share_the_promised_signatures():
             assert any(c >= max(n, m) >= 1 for c, n, m in common)
 
 
+def test_signatures_travel_in_ten_bytes(monkeypatch):
+    monkeypatch.setattr(ngram_join, "SIGNATURES_AT_ONCE", 500)
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(400)) for _ in range(20)]
+    near = [t.replace(" ", " new ", 1) for t in texts[:5]]
+    sent = [pa.Table.from_batches(ngram_join.signature_rows(4)(iter([pa.record_batch({"text": half})]))) for half in (texts + texts, near)]
+    count = [sum(len(own) for s in ngram_join._sets(pa.array(half)) for own, _ in ngram_join.signatures(s)) for half in (texts, near)]
+    assert [sum(map(len, t["packed"].to_pylist())) for t in sent] == [10 * n for n in count]
+    rows = pa.concat_tables(sent)
+    shared = pa.concat_tables([ngram_join.shared_signatures(rows.filter(pa.compute.equal(rows["part"], k))) for k in range(4)])
+    nodes = [{ngram_join._node(s) & ngram_join.NODE_MASK for s in ngram_join._sets(pa.array(half))} for half in (texts[:5], near)]
+    assert {slot >> 1 for slot in shared["slot"].to_pylist()} == nodes[0] | nodes[1]
+    assert not any(shared["between"].to_pylist())
+
+
 def test_repeated_lines_equal_plain_version(spark):
     rng, lines = random.Random(3), [f"A line that documents share, number {i}" for i in range(12)] + ["short", "", " \t", "é" * 20, "É" * 20]
     rows = [(i, "\n".join(rng.choice(lines) + rng.choice(["", " ", "\r"]) for _ in range(rng.randrange(1, 150)))) for i in range(60)]
