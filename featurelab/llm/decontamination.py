@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm.tables import read_text_table
+from featurelab.llm.tables import read_text_table, small_text_batches
 from featurelab.llm.words import mix, shingle_hashes, word_hashes
 
 BITS, BLOCKS = 128, 16
@@ -165,4 +165,5 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The documents that hold no benchmark item."""
+    small_text_batches(docs.sparkSession)
     return docs.where(F.size(benchmark_items_in(F.col("text"), benchmark)) == 0)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm.samples import labelled_sample, thin
-from featurelab.llm.tables import fold, read_text_table
+from featurelab.llm.tables import fold, read_text_table, small_text_batches
 from featurelab.llm.words import _FOLDED
 
 WINDOW = 2048
@@ -139,4 +139,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language can be told; those without text or letters go."""
+    small_text_batches(docs.sparkSession)
     return docs.where(language_of(F.col("text"), model)["lang_pred"] != UNKNOWN)

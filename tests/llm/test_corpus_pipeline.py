@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 import corpus_pipeline
+from featurelab.llm import ngram_join, words
 
 
 def test_stages_on_odd_documents(spark, odd):
@@ -37,3 +40,17 @@ def test_one_whole_copy_of_each_group_is_left(spark, odd):
     assert sorted(kept) == [0, 10, 20, 21, 22, 23]
     assert kept[0] == dict(rows)[0] and kept[10] == dict(rows)[10]
     assert [notice in kept[i] for i in range(20, 24)] == [False, False, False, True]
+
+
+def test_stages_hold_few_texts_at_once(spark, odd, monkeypatch):
+    """Batches of texts are capped, and a batch is hashed a few texts at a time.  The texts are made up."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = spark.createDataFrame([(1, "some words in a text", "en", "s", 20)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for name in ("language", "near duplicates", "benchmark"):
+        spark.conf.set(key, "10000")
+        dict(corpus_pipeline.STAGES)[name](spark, docs, odd)
+        assert int(spark.conf.get(key)) <= 1000
+    sizes = []
+    monkeypatch.setattr(ngram_join, "word_hashes", lambda texts: sizes.append(len(texts)) or words.word_hashes(texts))
+    assert len(list(ngram_join._sets(pa.array(["a b c"] * 1000)))) == 1000 == sum(sizes)
+    assert max(sizes) <= ngram_join.TEXTS_AT_ONCE
