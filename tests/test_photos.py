@@ -249,3 +249,37 @@ def test_stored_fold_models_score_without_training(spark, sf001, tmp_path, monke
     assert spark.read.option("header", "true").csv(out).columns == [*names, "img"]
     with pytest.raises(ValueError, match="folds 2 to 3"):
         ph.photo_stored_model_scores(spark, sf001, place, first=2, last=3)
+
+
+def test_fold_training_shuffles_photos_without_tensors(spark, tmp_path, monkeypatch):
+    """A tensor is far larger than its photo, so rows are laid out before tensors are made.  The photos are made up."""
+    from featurelab.operators import models
+
+    rows = [(f"/train/c{i % 2}/{i}", f"{i}", "train", i % 2, f"p{i % 4}", 1, 1, 3, bytes([i, i, i])) for i in range(8)]
+    rows.append(("/test/9", "9", "test", None, None, 1, 1, 3, bytes(3)))
+    photos = spark.createDataFrame(rows, "path string, img string, split string, class_index int, subject string, height int, width int, channels int, pixels binary")
+    laid_out, fitted = [], []
+
+    class Model:
+        def write(self):
+            return self
+
+        overwrite = write
+
+        def save(self, path):
+            pass
+
+    def layout(df, *args):
+        laid_out.append(df.columns)
+        return canonical(df, *args)
+
+    canonical = models.canonical_layout
+    monkeypatch.setattr(models, "canonical_layout", layout)
+    monkeypatch.setattr(ph, "photo_table", lambda *args: photos)
+    monkeypatch.setattr(ph, "_fit_dense", lambda train, *args: fitted.append({r.path: r.x.size for r in train.collect()}) or Model())
+    train, test, _ = ph.fold_models(spark, "", model_dir=str(tmp_path))
+    assert all("x" not in columns and "tensor" not in columns for columns in laid_out) and len(laid_out) == 2
+    folds = {r.path: r.fold for r in train.select("path", "fold").collect()}
+    assert [set(f) for f in fitted] == [{p for p in folds if folds[p] != k} for k in (1, 2)] and len(folds) == 8
+    assert {size for f in fitted for size in f.values()} == {3 * ph.SIDE * ph.SIDE}
+    assert [r.img for r in test.collect()] == ["9"]
