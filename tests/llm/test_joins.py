@@ -75,6 +75,26 @@ def test_large_families_are_compared_in_tiles(spark, monkeypatch):
     test_shingle_join_equals_all_pairs(spark)
 
 
+def test_blocks_of_copies_meet_in_one_link():
+    """Sets that are alike inside their own blocks need no more than one link from block to block."""
+    shingles = np.arange(100, dtype=np.uint64)
+    sets = [np.r_[shingles, np.uint64(1000 + n)] for n in range(40)]
+    tile = {"node": range(40), "n_shingles": [101] * 40, "second": [n >= 20 for n in range(40)], "shingles": [s.tobytes() for s in sets]}
+    across = ngram_join.compare_sets(pa.table(tile | {"p": [1] * 40, "q": [2] * 40})).to_pydict()
+    assert len(across["a"]) == 1 and (across["a"][0] < 20) != (across["b"][0] < 20)
+    inside = ngram_join.compare_sets(pa.table(tile | {"p": [1] * 40, "q": [1] * 40})).to_pydict()
+    assert set(_classes(range(40), zip(inside["a"], inside["b"])).values()) == {0}
+
+
+def test_fewer_links_connect_the_same_nodes(spark):
+    rng = random.Random(5)
+    links = [(n, rng.choice([1, 2, 3, 4, 5, 6])) for n in range(10, 200) for _ in range(6)] + [(300, 301), (302, 301), (7, 7)]
+    fewer = components.fewer_links(components.fewer_links(spark.createDataFrame(links, "a bigint, b bigint"))).collect()
+    nodes = {n for link in links for n in link}
+    assert _classes(nodes, fewer) == _classes(nodes, links)
+    assert len(fewer) < 250
+
+
 def test_similar_sets_share_the_promised_signatures():
     rng = np.random.default_rng(4)
     for size in (1, 4, 9, 12, 40, 250, 3000):
