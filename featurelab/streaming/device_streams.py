@@ -1,13 +1,18 @@
 """Device features maintained by Structured Streaming as events arrive.
 
 Both jobs read event files from a landing folder as a stream, keep their
-state in the streaming state store (keyed, so it is spread over the
-cluster) and write each micro-batch's updated keys to a folder named by the
-batch id.  Rewriting a batch after a restart replaces the same folder, and
-the checkpoint records which batches were committed, so a restart neither
-loses nor double-counts rows.  No watermark is used: late rows are never
-dropped, so deduplication state grows with the number of distinct keys.
-The final result reads the latest value of every key from the batch folders.
+state spread over the cluster and write what each micro-batch changed to a
+folder named by the batch id.  Rewriting a batch after a restart replaces the
+same folder, and the checkpoint records which batches were committed, so a
+restart neither loses nor double-counts rows.  No watermark is used: late rows
+are never dropped, so deduplication state grows with the number of distinct
+keys.
+
+* Hour quartiles keep their state in the streaming state store; the result
+  reads the latest value of every key from the batch folders.
+* Profiles have far more distinct values than a state store holds in memory.
+  Their state is the batch folders themselves: each holds the values that no
+  earlier batch had, so the result only counts rows.
 """
 
 from __future__ import annotations
@@ -67,33 +72,44 @@ def device_hour_quartiles_stream(spark: SparkSession, landing: str, out: str, ch
 PROFILE_KINDS = (("app_id", "app_num"), ("event_id", "event_num"), ("category", "cate_num"), ("device_model", "model_num"))
 
 
+def device_values(events: DataFrame, apps: DataFrame, phones: DataFrame) -> DataFrame:
+    """Distinct ``device_id, kind, value`` of some events; every device also has a row of kind ``_device``."""
+    seen = events.select("device_id", "event_id").distinct()
+    devices = seen.select("device_id").distinct()
+
+    def of_kinds(rows: DataFrame, *kinds: str) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("value")) for c in kinds]))
+        return rows.select("device_id", pairs.alias("_kv")).select("device_id", "_kv.kind", "_kv.value").where("value IS NOT NULL")
+
+    return (of_kinds(seen.join(apps, "event_id"), "app_id", "category").unionByName(of_kinds(devices.join(phones, "device_id"), "device_model"))
+            .distinct().unionByName(of_kinds(seen, "event_id"))
+            .unionByName(devices.select("device_id", F.lit("_device").alias("kind"), F.lit("").alias("value"))))
+
+
 def profile_stream(spark: SparkSession, root: str, landing: str, out: str, checkpoint: str,
                    files_per_batch: int = 1) -> None:
-    """Stream: events joined to static apps and phones; distinct values per (device, kind)."""
-    events = _event_stream(spark, landing, files_per_batch)
+    """Stream: events joined to static apps and phones; each batch stores the values that are new for their device."""
     # Stored once, so that a micro-batch reads the collapsed apps instead of collapsing them again.
     apps = stored(event_app_collapse(spark, root).select("event_id", "app_id", "category"), "event_apps")
     phones = read_table(spark, root, "phone_models").select("device_id", "device_model")
-    wide = events.select("event_id", "device_id").join(apps, "event_id", "left").join(phones, "device_id", "left")
-    long = wide.select("device_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("value")) for c, _ in PROFILE_KINDS])).alias("_kv")
-    ).select("device_id", "_kv.kind", "_kv.value").where(F.col("value").isNotNull())
-    distinct = long.dropDuplicates(["device_id", "kind", "value"])
-    counts = distinct.groupBy("device_id", "kind").agg(F.count(F.lit(1)).alias("n"))
-    devices = events.select("device_id").dropDuplicates(["device_id"]).select(
-        "device_id", F.lit("_device").alias("kind"), F.lit(0).cast("bigint").alias("n"))
-    _run_to_batches(counts, out, checkpoint)
-    _run_to_batches(devices, f"{out}_devices", f"{checkpoint}_devices")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        found = device_values(batch, apps, phones)
+        if batch_id:
+            earlier = spark.read.parquet(out).where(F.col("batch") < batch_id).drop("batch")
+            same = [found[c].eqNullSafe(earlier[c]) for c in ("device_id", "kind", "value")]
+            found = found.join(earlier, same, "left_anti")
+        found.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    query = (_event_stream(spark, landing, files_per_batch).writeStream.foreachBatch(add)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def profile_from_batches(spark: SparkSession, out: str) -> DataFrame:
-    latest = _latest(spark, out, ["device_id", "kind"])
-    devices = spark.read.parquet(f"{out}_devices").select("device_id").distinct()
-    per = latest.groupBy("device_id").agg(*[
-        F.coalesce(F.max(F.when(F.col("kind") == c, F.col("n"))), F.lit(0)).cast("bigint").alias(n)
-        for c, n in PROFILE_KINDS])
-    return devices.join(per, "device_id", "left").select(
-        "device_id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for _, n in PROFILE_KINDS])
+    """Counts of each device's values, which the batches hold once each."""
+    return spark.read.parquet(out).groupBy("device_id").agg(
+        *[F.count_if(F.col("kind") == c).alias(n) for c, n in PROFILE_KINDS])
 
 
 def device_profile_stream(spark: SparkSession, root: str, landing: str, out: str, checkpoint: str,
