@@ -115,3 +115,8 @@ def test_export_is_one_json_file_without_nulls(spark, sf0001, tmp_path):
     with open(out) as f:
         lines = f.read().splitlines()
     assert lines and all("null" not in line for line in lines)
+
+
+def test_profile_sketches_are_exact_for_few_values(spark):
+    wide = spark.range(20 * 300).selectExpr("id % 20 AS device_id", "id AS app_id", "id AS event_id", "string(id) AS category", "string(NULL) AS device_model")
+    assert {tuple(r)[1:] for r in ev.profile_block(wide, approx=True).collect()} == {(300, 300, 300, 0)}
