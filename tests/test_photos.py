@@ -69,6 +69,16 @@ def test_decoder_handles_every_filter(spark):
     assert got[2].pixels is None and got[3].pixels is None and got[3].error
 
 
+def test_decoder_writes_one_file_per_content_side_by_side(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(images, "scratch_path", lambda *_: f"{tmp_path}/files")
+    first, second = (np.full((2, 3, 3), v, np.uint8) for v in (7, 9))
+    got = _decode(spark, [_png(first, [0]), _png(second, [0]), _png(first, [0]), b"no image"])
+    assert [bytes(got[i].pixels) if got[i].pixels else None for i in range(4)] == [first.tobytes(), second.tobytes(), first.tobytes(), None]
+    written = os.listdir(f"{tmp_path}/files")
+    assert not any(os.path.isdir(f"{tmp_path}/files/{f}") for f in written)
+    assert len([f for f in written if f.startswith("part-")]) == 3
+
+
 def test_jpeg_files_decode_near_the_written_picture(spark):
     """Java writes smooth colour and gray pictures at full quality."""
     jvm, (height, width) = spark.sparkContext._jvm, (19, 27)
