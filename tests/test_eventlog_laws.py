@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,24 @@ def test_export_is_one_json_file_without_nulls(spark, sf0001, tmp_path):
 def test_profile_sketches_are_exact_for_few_values(spark):
     wide = spark.range(20 * 300).selectExpr("id % 20 AS device_id", "id AS app_id", "id AS event_id", "string(id) AS category", "string(NULL) AS device_model")
     assert {tuple(r)[1:] for r in ev.profile_block(wide, approx=True).collect()} == {(300, 300, 300, 0)}
+
+
+@pytest.fixture
+def popular_app(spark, tmp_path):
+    """Tables in which one app is reported in every event; joins keep their shuffles however small the tables are."""
+    spark.range(4000).selectExpr("id AS event_id", "7L AS app_id", "1 AS is_installed", "1 AS is_active").write.parquet(f"{tmp_path}/app_events.parquet")
+    spark.createDataFrame([(7, 2), (7, 3)], "app_id long, label_id int").write.parquet(f"{tmp_path}/app_labels.parquet")
+    spark.createDataFrame([(2, "Games"), (3, "Video")], "label_id int, category string").write.parquet(f"{tmp_path}/label_categories.parquet")
+    given = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    former = {k: spark.conf.get(k) for k in given}
+    for k, v in given.items():
+        spark.conf.set(k, v)
+    yield str(tmp_path)
+    for k, v in former.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("query", [ev.event_category_totals])
+def test_app_events_are_joined_to_apps_without_sorting(spark, popular_app, query):
+    plan = query(spark, popular_app)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[app_id#\d+L, _share#\d+\]", plan)
