@@ -138,7 +138,15 @@ def popular_app(spark, tmp_path):
         spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("query", [ev.event_category_totals])
+@pytest.mark.parametrize("query", [ev.event_app_labels])
+def test_rows_of_a_popular_app_are_dealt_over_tasks(spark, popular_app, query):
+    rows = query(spark, popular_app)
+    by_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 8000
+    assert max(by_task) < 4000
+
+
+@pytest.mark.parametrize("query", [ev.event_app_labels, ev.event_category_totals])
 def test_app_events_are_joined_to_apps_without_sorting(spark, popular_app, query):
     plan = query(spark, popular_app)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"ShuffledHashJoin \[app_id#\d+L, _share#\d+\]", plan)
