@@ -138,7 +138,7 @@ def popular_app(spark, tmp_path):
         spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("query", [ev.event_app_labels])
+@pytest.mark.parametrize("query", [ev.event_app_labels, ev.active_label_range_flag])
 def test_rows_of_a_popular_app_are_dealt_over_tasks(spark, popular_app, query):
     rows = query(spark, popular_app)
     by_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
