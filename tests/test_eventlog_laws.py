@@ -127,6 +127,8 @@ def test_profile_sketches_are_exact_for_few_values(spark):
 def popular_app(spark, tmp_path):
     """Tables in which one app is reported in every event; joins keep their shuffles however small the tables are."""
     spark.range(4000).selectExpr("id AS event_id", "7L AS app_id", "1 AS is_installed", "1 AS is_active").write.parquet(f"{tmp_path}/app_events.parquet")
+    spark.range(4000).selectExpr("id AS event_id", "id % 9 AS device_id", "TIMESTAMP_NTZ'2026-03-01 10:00:00' AS ts", "0D AS longitude", "0D AS latitude") \
+        .write.parquet(f"{tmp_path}/device_events.parquet")
     spark.createDataFrame([(7, 2), (7, 3)], "app_id long, label_id int").write.parquet(f"{tmp_path}/app_labels.parquet")
     spark.createDataFrame([(2, "Games"), (3, "Video")], "label_id int, category string").write.parquet(f"{tmp_path}/label_categories.parquet")
     given = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
@@ -146,7 +148,7 @@ def test_rows_of_a_popular_app_are_dealt_over_tasks(spark, popular_app, query):
     assert max(by_task) < 4000
 
 
-@pytest.mark.parametrize("query", [ev.event_app_labels, ev.event_category_totals])
+@pytest.mark.parametrize("query", [ev.event_app_labels, ev.event_category_totals, ev.first_event_features])
 def test_app_events_are_joined_to_apps_without_sorting(spark, popular_app, query):
     plan = query(spark, popular_app)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"ShuffledHashJoin \[app_id#\d+L, _share#\d+\]", plan)
