@@ -152,3 +152,11 @@ def test_rows_of_a_popular_app_are_dealt_over_tasks(spark, popular_app, query):
 def test_app_events_are_joined_to_apps_without_sorting(spark, popular_app, query):
     plan = query(spark, popular_app)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"ShuffledHashJoin \[app_id#\d+L, _share#\d+\]", plan)
+
+
+def test_ingest_profile_compares_rows_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ev, "PROFILE_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id DIV 2 AS event_id", "1L AS app_id", "1 AS is_installed", "1 AS is_active")
+    profile = ev._profile_table("app_events", rows)
+    assert profile.first()[1:] == (1000, 0, 500, 0)
+    assert re.search(r"hashpartitioning\(event_id#\d+L, 11\)", profile._jdf.queryExecution().executedPlan().toString())
