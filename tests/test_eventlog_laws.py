@@ -154,6 +154,12 @@ def test_app_events_are_joined_to_apps_without_sorting(spark, popular_app, query
     assert re.search(r"ShuffledHashJoin \[app_id#\d+L, _share#\d+\]", plan)
 
 
+def test_first_events_are_found_without_sorting(spark, popular_app):
+    first = ev.first_event_features(spark, popular_app)
+    assert "SortAggregate" not in first._jdf.queryExecution().executedPlan().toString()
+    assert {(r.device_id, r.counts, r.game_count) for r in first.collect()} == {(d, 445 if d < 4 else 444, 1) for d in range(9)}
+
+
 def test_ingest_profile_compares_rows_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(ev, "PROFILE_ROWS", 100)
     rows = spark.range(1000).selectExpr("id DIV 2 AS event_id", "1L AS app_id", "1 AS is_installed", "1 AS is_active")
