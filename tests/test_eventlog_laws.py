@@ -160,6 +160,12 @@ def test_first_events_are_found_without_sorting(spark, popular_app):
     assert {(r.device_id, r.counts, r.game_count) for r in first.collect()} == {(d, 445 if d < 4 else 444, 1) for d in range(9)}
 
 
+def test_phones_are_joined_before_an_event_is_repeated_for_its_apps(spark, popular_app):
+    spark.createDataFrame([(1, "b", "m")], "device_id long, phone_brand string, device_model string").write.parquet(f"{popular_app}/phone_models.parquet")
+    plan = ev.build_wide_events(spark, popular_app)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join [event_id#") < plan.index("Join [device_id#")  # the last join comes first
+
+
 def test_ingest_profile_compares_rows_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(ev, "PROFILE_ROWS", 100)
     rows = spark.range(1000).selectExpr("id DIV 2 AS event_id", "1L AS app_id", "1 AS is_installed", "1 AS is_active")
