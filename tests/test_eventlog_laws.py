@@ -166,6 +166,11 @@ def test_phones_are_joined_before_an_event_is_repeated_for_its_apps(spark, popul
     assert plan.index("Join [event_id#") < plan.index("Join [device_id#")  # the last join comes first
 
 
+def test_apps_are_collapsed_where_their_event_is(spark, popular_app):
+    plan = ev.event_app_collapse(spark, popular_app)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(event_id#\d+L, \d+\)", plan) and not re.search(r"hashpartitioning\(event_id#\d+L, app_id", plan)
+
+
 def test_ingest_profile_compares_rows_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(ev, "PROFILE_ROWS", 100)
     rows = spark.range(1000).selectExpr("id DIV 2 AS event_id", "1L AS app_id", "1 AS is_installed", "1 AS is_active")
