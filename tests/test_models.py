@@ -107,6 +107,12 @@ def test_boosting_learns_classes_and_ignores_order(spark):
     assert found[0] == found[2] and found[1] == found[3]
 
 
+def test_every_block_is_boosted_in_a_task_of_its_own(spark):
+    df = spark.range(1200).selectExpr("id", "array(double(id % 7)) AS x", "int(id % 7 > 3) AS y", "id % 4 = 0 AS held")
+    models = boosting.fit_boosted_trees(df, "id", "x", "y", "held", 2, rounds=2, depth=2, block_rows=100)
+    assert [r["count"] for r in models.groupBy(F.spark_partition_id()).count().collect()] == [1] * 12
+
+
 def test_boosting_reports_the_loss_of_every_round(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1700, 3))
